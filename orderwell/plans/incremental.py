@@ -10,6 +10,8 @@ the file does not touch keep their files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,8 +55,12 @@ def read_kpis(spark: SparkSession, root: str) -> DataFrame:
 def refresh_changed_months(spark: SparkSession, source_dir: str,
                            tables: tuple[str, ...] = DEFAULT_TRIP_TABLES) -> DataFrame:
     """Land the monthly trip files in order (January, then February), refreshing
-    only the touched months after each; return the KPI table after the last."""
-    root = Warehouse.for_mode(spark, INCREMENTAL_MODE).root
+    only the touched months after each; return the KPI table after the last.
+
+    Each call starts a new incremental table in its own folder, so the result
+    reflects exactly the files landed by this call.
+    """
+    root = f"{Warehouse.for_mode(spark, INCREMENTAL_MODE).root}/run-{uuid.uuid4().hex[:12]}"
     for t in tables:
         land_trip_file(spark, read_trip_file(spark, table_path(source_dir, t), t), t, root)
     return read_kpis(spark, root)
