@@ -195,12 +195,21 @@ def daily_rides_weather(staged: DataFrame, weather: DataFrame) -> DataFrame:
         "pickup_date", "rides", "revenue", "temp_c_mean", "precip_mm", "snow_mm", "revenue_exact")
 
 
-def approx_monthly_kpis(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """As :func:`mart_kpis`, with HyperLogLog++ distinct counts of orders and
-    customers (relative standard deviation ``rsd``); sums and means stay exact."""
+# log2 of the HLL sketch size: relative error about 1.6%; small sets are counted exactly.
+SKETCH_LG_K = 12
+
+
+def approx_distinct(c: str, lg_k: int = SKETCH_LG_K) -> Column:
+    """Distinct count from a mergeable HLL sketch (exact for small sets)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k))
+
+
+def approx_monthly_kpis(fact: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """As :func:`mart_kpis`, with sketch-based distinct counts of orders and
+    customers; sums and means stay exact."""
     agg = with_unit_weight(fact).groupBy("order_month").agg(
-        F.approx_count_distinct("order_id", rsd).alias("orders"),
-        F.approx_count_distinct("customer_id", rsd).alias("active_customers"),
+        approx_distinct("order_id", lg_k).alias("orders"),
+        approx_distinct("customer_id", lg_k).alias("active_customers"),
         _weighted_sum("net_revenue").alias("_rev"),
         _weighted_count("net_revenue").alias("_rev_n"),
         _weighted_sum("trip_distance").alias("_dist"),
@@ -216,8 +225,8 @@ def approx_monthly_kpis(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_segment_orders(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct orders per payment channel and pickup zone."""
+def approx_segment_orders(fact: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Sketch-based distinct orders per payment channel and pickup zone."""
     return (fact.groupBy(F.col("channel").alias("payment_channel"),
                          F.col("pu_location_id").cast("string").alias("pickup_zone"))
-                .agg(F.approx_count_distinct("order_id", rsd).cast("bigint").alias("approx_orders")))
+                .agg(approx_distinct("order_id", lg_k).cast("bigint").alias("approx_orders")))

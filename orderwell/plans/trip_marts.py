@@ -134,13 +134,17 @@ FROM st GROUP BY 1"""
 
 
 def approx_monthly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly trip KPIs with HyperLogLog++ distinct counts of orders and vendors."""
+    """Monthly trip KPIs with sketch-based distinct counts of orders and vendors.
+
+    Each staged trip is its own order; it gets a unique (not dense) id, which
+    needs no shuffle.
+    """
     fact = weighted_trip_fact(inputs.trips(spark, source_dir))
     return marts.approx_monthly_kpis(fact.withColumn("order_id", F.monotonically_increasing_id()))
 
 
 def approx_segment_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """HyperLogLog++ distinct staged trips per payment channel and pickup zone."""
+    """Sketch-based distinct staged trips per payment channel and pickup zone."""
     fact = weighted_trip_fact(inputs.trips(spark, source_dir))
     return marts.approx_segment_orders(fact.withColumn("order_id", F.monotonically_increasing_id()))
 
