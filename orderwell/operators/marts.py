@@ -230,3 +230,13 @@ def approx_segment_orders(fact: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame
     return (fact.groupBy(F.col("channel").alias("payment_channel"),
                          F.col("pu_location_id").cast("string").alias("pickup_zone"))
                 .agg(approx_distinct("order_id", lg_k).cast("bigint").alias("approx_orders")))
+
+
+def sort_rows(mart: DataFrame) -> DataFrame:
+    """Display order of a mart: by month ascending when it has one, otherwise by
+    revenue descending; NULLs last, labels break ties."""
+    if "order_month" in mart.columns:
+        return mart.orderBy(F.col("order_month").asc_nulls_last())
+    labels = [F.col(c).asc_nulls_last() for c in mart.columns
+              if c in ("payment_channel", "pickup_zone", "segment", "country", "product_category")]
+    return mart.orderBy(F.col("revenue").desc_nulls_last(), *labels)

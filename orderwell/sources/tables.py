@@ -75,3 +75,18 @@ class Warehouse:
             return True
         except Exception:
             return False
+
+
+def register_tables(tables: dict[str, DataFrame], skip_empty: tuple[str, ...] = ()) -> list[str]:
+    """Make DataFrames queryable by name with Spark SQL (temporary views).
+
+    Tables named in ``skip_empty`` are registered only when they have rows, as
+    optional inputs such as weather are. Returns the names registered.
+    """
+    done = []
+    for name, df in tables.items():
+        if name in skip_empty and df.isEmpty():
+            continue
+        df.createOrReplaceTempView(name)
+        done.append(name)
+    return done

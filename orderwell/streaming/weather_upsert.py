@@ -18,12 +18,10 @@ from orderwell.schemas import WEATHER_DOCUMENT_SCHEMA, WEATHER_MEASURES
 from orderwell.sources.weather import scan_weather_documents
 from orderwell.streaming.merge import read_touched, replace_partitions
 
-_NEWEST = F.struct("fetched_at", *WEATHER_MEASURES)
-
-
 def newest_per_day(days: DataFrame) -> DataFrame:
     """Per day: the newest fetch's values and its ``fetched_at``, plus the month."""
-    return (days.groupBy("day").agg(F.max_by(_NEWEST, F.col("fetched_at")).alias("w"))
+    newest = F.struct("fetched_at", *WEATHER_MEASURES)
+    return (days.groupBy("day").agg(F.max_by(newest, F.col("fetched_at")).alias("w"))
             .select(F.col("day").alias("pickup_date"),
                     F.col("w.temperature_2m_mean").alias("temp_c_mean"),
                     F.col("w.precipitation_sum").alias("precip_mm"),
