@@ -21,7 +21,8 @@ from orderwell.operators import (
     conform, defects, dimensions, facts, marts, quality, ranking, staging,
 )
 from orderwell.plans import inputs
-from orderwell.schemas import KPI_SCHEMA, WEATHER_DAILY_SCHEMA, WEATHER_IMPACT_SCHEMA
+from orderwell.plans.sql_text import RETAIL_CTES, TRIP_CTES
+from orderwell.schemas import WEATHER_DAILY_SCHEMA, WEATHER_IMPACT_SCHEMA
 from orderwell.sources.report import publish_report
 from orderwell.sources.tables import Warehouse
 from orderwell.sources.trips import DEFAULT_TRIP_TABLES, read_trip_file, trip_paths
@@ -211,11 +212,6 @@ def publish_trip_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return trip_build(spark, source_dir).report
 
 
-__all__ = [
-    "KPI_SCHEMA", "BuildResult", "build_warehouse", "build_trip_warehouse", "build_retail_warehouse",
-    "build_trip_warehouse_showcase", "build_with_fallback", "publish_trip_report",
-]
-
 
 def _metrics_sql(ctes: str, raw_customers: str, raw_orders: str, stg: str, fct: str, dup: str,
                  stg_table: str) -> str:
@@ -235,7 +231,6 @@ SELECT 'failed_checks', CAST((raw_order_duplicates > 0)::INT + (staging_null_net
 
 
 def _trip_metrics_sql() -> str:
-    from orderwell.plans.sql_text import TRIP_CTES
     return _metrics_sql(
         TRIP_CTES,
         "(SELECT count(*) FROM (SELECT DISTINCT customer_id, channel FROM (SELECT coalesce(VendorID, 0) AS "
@@ -245,7 +240,6 @@ def _trip_metrics_sql() -> str:
 
 
 def _retail_metrics_sql() -> str:
-    from orderwell.plans.sql_text import RETAIL_CTES
     return _metrics_sql(
         RETAIL_CTES,
         "(SELECT count(*) FROM retail_customers)", "(SELECT count(*) FROM retail_orders)",
@@ -258,7 +252,6 @@ BUILD_RETAIL_WAREHOUSE_SQL = _retail_metrics_sql()
 
 
 def _publish_sql() -> str:
-    from orderwell.plans.sql_text import TRIP_CTES
     return f"""{TRIP_CTES},
 m AS (SELECT count(DISTINCT date_trunc('month', order_date)) AS months,
              least(100, count(DISTINCT (channel, pu_location_id))) AS segs FROM st)

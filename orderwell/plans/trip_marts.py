@@ -8,17 +8,18 @@ multiplying rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderwell.functions.codes import TRIP_DATASET_KEY
+from orderwell.functions.money import rounded_units, to_units
 from orderwell.operators import analytics, dimensions, marts, quality
 from orderwell.plans import inputs
 from orderwell.plans.sql_text import (
     DIM_WEATHER, TRIP_CTES, exact_mean, round_mean, round_sum, units,
 )
 from orderwell.plans.trip_layers import (
-    TRIP_MODE, matched_trip_fact, staged_trips_with_hour, weighted_trip_fact,
+    TRIP_MODE, matched_trip_fact, staged_trips_unkeyed, staged_trips_with_hour, weighted_trip_fact,
 )
 from orderwell.sources.tables import Warehouse
 
@@ -199,7 +200,6 @@ def trip_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     Raw order ids are a dense surrogate key, so the duplicate-key count is 0
     by construction; the staging checks run over the staged trips.
     """
-    from orderwell.plans.trip_layers import staged_trips_unkeyed
     trips = inputs.trips(spark, source_dir)
     stg = staged_trips_unkeyed(trips)
     return quality.quality_report(trips, stg, raw_ids_unique=True)
@@ -207,7 +207,6 @@ def trip_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_negative_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged trips whose distance is still negative after cleaning."""
-    from orderwell.plans.trip_layers import staged_trips_unkeyed
     return quality.check_below_min(staged_trips_unkeyed(inputs.trips(spark, source_dir)))
 
 
@@ -219,3 +218,42 @@ def report_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     change = analytics.revenue_change(marts.mart_kpis(fact, unique_order_ids=True))
     report = trip_quality_report(spark, source_dir)
     return analytics.report_summary(TRIP_DATASET_KEY, fact_count, report, change)
+
+
+def zone_daily_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rides and revenue per pickup day and pickup zone (each staged trip once).
+
+    Shows where demand concentrates; a zone holding a large share of pickups
+    is aggregated map-side before the shuffle, so it does not load one task.
+    """
+    staged = staged_trips_unkeyed(inputs.trips(spark, source_dir))
+    agg = staged.groupBy(F.col("order_date").alias("pickup_date"),
+                         F.col("pu_location_id").cast("string").alias("pickup_zone")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rides"),
+        F.sum(to_units("net_revenue")).alias("_rev"))
+    return agg.select("pickup_date", "pickup_zone", "rides", rounded_units("_rev", 2).alias("revenue"))
+
+
+ZONE_DAILY_DEMAND_SQL = f"""{TRIP_CTES}
+SELECT order_date AS pickup_date, CAST(pu_location_id AS VARCHAR) AS pickup_zone, count(*) AS rides,
+       {round_sum(f"sum({units('net_revenue')})", 2)} AS revenue
+FROM st GROUP BY 1, 2"""
+
+
+def payment_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per pickup month and payment channel: rides and their share of the month's rides."""
+    staged = staged_trips_unkeyed(inputs.trips(spark, source_dir))
+    counts = staged.groupBy(F.trunc("order_date", "month").alias("order_month"), "channel").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rides"))
+    # months x channels rows only: the window runs over the aggregate, not the trips
+    total = F.sum("rides").over(Window.partitionBy("order_month"))
+    return counts.select("order_month", F.col("channel").alias("payment_channel"), "rides",
+                         (F.col("rides") / total).alias("ride_share"))
+
+
+PAYMENT_MIX_BY_MONTH_SQL = f"""{TRIP_CTES},
+c AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, channel, count(*) AS rides
+      FROM st GROUP BY 1, 2)
+SELECT order_month, channel AS payment_channel, rides,
+       rides / sum(rides) OVER (PARTITION BY order_month) AS ride_share
+FROM c"""

@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from orderwell.operators import analytics, conform
+from orderwell.operators import analytics
 from orderwell.plans.builds import build_warehouse
 from orderwell.schemas import CUSTOMER_SCHEMA, RAW_ORDER_SCHEMA
 from orderwell.sources.tables import Warehouse

@@ -58,6 +58,8 @@ JOBS = {
     "build_retail_warehouse": (builds.build_retail_warehouse, builds.BUILD_RETAIL_WAREHOUSE_SQL),
     "publish_report": (builds.publish_trip_report, builds.PUBLISH_REPORT_SQL),
     "refresh_changed_months": (incremental.refresh_changed_months, trip_marts.MONTHLY_KPIS_ONE_ROW_PER_TRIP_SQL),
+    "zone_daily_demand": (trip_marts.zone_daily_demand, trip_marts.ZONE_DAILY_DEMAND_SQL),
+    "payment_mix_by_month": (trip_marts.payment_mix_by_month, trip_marts.PAYMENT_MIX_BY_MONTH_SQL),
 }
 
 TABLES = ["trips_2023_01", "trips_2023_02", "weather_documents", "retail_customers", "retail_orders"]

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from orderwell.operators import conform, marts
+from orderwell.operators import marts
 from orderwell.plans import inputs, retail_jobs, trip_layers
 
 

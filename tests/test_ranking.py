@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from orderwell.operators.ranking import assign_surrogate_key, hash_rank, sample_cap
 
