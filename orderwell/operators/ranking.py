@@ -14,9 +14,10 @@ How it stays parallel and skew-proof:
    multiplicities inside each bucket gives each distinct row its id range.
 3. Bucket offsets come from a table of bucket totals whose size is bounded by
    the bucket count, so it is broadcast.
-4. Ranges are expanded back to one row per copy. Ranges longer than a chunk are
-   first cut into chunks and reshuffled, so a large copy group is expanded by
-   many tasks rather than one.
+4. Ranges are expanded back to one row per copy. Copy groups longer than a
+   chunk get a bucket of their own, ranked after the others; their ranges are
+   cut into chunks and reshuffled, so a large copy group is expanded by many
+   tasks rather than one.
 
 Because the order is a function of the values and the seed only, the same
 input receives the same ranks whatever the partitioning or file layout;
@@ -58,40 +59,53 @@ def hash_rank(df: DataFrame, seed: int, rank_col: str, total: int | None = None,
     ``total`` is the row count when already known (saves a count). ``key_col``
     names a column of ``df`` already holding ``row_key`` of the other columns
     under ``seed``; it is dropped from the output.
+
+    Rows repeated more than ``expand_chunk`` times are ranked after all other
+    rows, in a bucket of their own; that keeps their expansion, which is cut
+    into chunks and spread over tasks, off the path of every other row.
     """
     cols = [c for c in df.columns if c != key_col]
     if rank_col in cols:
         raise ValueError(f"{rank_col} already exists")
     n = df.count() if total is None else total
     bits = bucket_bits(n, rows_per_bucket)
+    big_bucket = 1 << bits
     keyed = df.withColumnRenamed(key_col, _K) if key_col else df.withColumn(_K, row_key(cols, seed))
     keyed = keyed.withColumn(_B, F.shiftright(F.col(_K), KEY_BITS - bits))
-    # 1. collapse identical rows (map-side partial aggregation)
-    grouped = keyed.groupBy(_B, _K, *cols).agg(F.count(F.lit(1)).alias(_M))
-    # 2. running multiplicity inside each hash-range bucket
-    order = [F.col(_K)] + [F.col(c).asc_nulls_first() for c in cols]
-    w = Window.partitionBy(_B).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = grouped.withColumn(_END, F.sum(_M).over(w))
-    # 3. bucket offsets: at most 2^MAX_BUCKET_BITS rows, broadcast by construction
+    # 1. collapse identical rows (map-side partial aggregation); large copy
+    #    groups move to their own bucket after the hash-range buckets
+    grouped = (keyed.groupBy(_B, _K, *cols).agg(F.count(F.lit(1)).alias(_M))
+                    .withColumn(_B, F.when(F.col(_M) > expand_chunk, F.lit(big_bucket).cast("bigint"))
+                                     .otherwise(F.col(_B))))
+    # 2. bucket offsets: at most 2^MAX_BUCKET_BITS + 1 rows, broadcast by construction
     sizes = grouped.groupBy(_B).agg(F.sum(_M).alias("_hr_size"))
-    offsets = sizes.select(
+    offsets = F.broadcast(sizes.select(
         _B,
         (F.sum("_hr_size").over(Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, Window.currentRow))
          - F.col("_hr_size")).alias("_hr_offset"),
-    )
-    placed = (running.join(F.broadcast(offsets), _B)
-                     .withColumn(_START, F.col("_hr_offset") + F.col(_END) - F.col(_M) + 1))
-    # 4. expand ranges back to one row per copy; long ranges in chunks spread over tasks
-    small = (placed.where(F.col(_M) <= expand_chunk)
-                   .withColumn(rank_col, F.explode(F.sequence(F.col(_START), F.col(_START) + F.col(_M) - 1))))
-    big = (placed.where(F.col(_M) > expand_chunk)
-                 .withColumn(_C, F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                      F.ceil(F.col(_M) / expand_chunk).cast("bigint") - 1)))
-                 .repartition(F.col(_K), F.col(_C))
-                 .withColumn(rank_col, F.explode(F.sequence(
-                     F.col(_START) + F.col(_C) * expand_chunk,
-                     F.least(F.col(_START) + (F.col(_C) + 1) * expand_chunk,
-                             F.col(_START) + F.col(_M)) - 1))))
+    ))
+    order = [F.col(_K)] + [F.col(c).asc_nulls_first() for c in cols]
+    w = Window.partitionBy(_B).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def placed(part: DataFrame) -> DataFrame:
+        # 3. running multiplicity inside each bucket gives each distinct row its id range
+        running = part.withColumn(_END, F.sum(_M).over(w))
+        return (running.join(offsets, _B)
+                       .withColumn(_START, F.col("_hr_offset") + F.col(_END) - F.col(_M) + 1))
+
+    # The bucket filters sit on the window's partition column, so Spark applies
+    # them before the sort: each branch sorts only its own rows.
+    small = (placed(grouped.where(F.col(_B) != big_bucket))
+             .withColumn(rank_col, F.explode(F.sequence(F.col(_START), F.col(_START) + F.col(_M) - 1))))
+    # 4. large copy groups: cut into chunks, spread the chunks, then expand
+    big = (placed(grouped.where(F.col(_B) == big_bucket))
+           .withColumn(_C, F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                F.ceil(F.col(_M) / expand_chunk).cast("bigint") - 1)))
+           .repartition(F.col(_K), F.col(_C))
+           .withColumn(rank_col, F.explode(F.sequence(
+               F.col(_START) + F.col(_C) * expand_chunk,
+               F.least(F.col(_START) + (F.col(_C) + 1) * expand_chunk,
+                       F.col(_START) + F.col(_M)) - 1))))
     out_cols = [F.col(rank_col).cast("bigint").alias(rank_col)] + [F.col(c) for c in cols]
     return small.select(*out_cols).unionByName(big.select(*out_cols))
 
