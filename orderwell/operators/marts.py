@@ -85,11 +85,16 @@ def mart_segment_performance(fact: DataFrame, unique_order_ids: bool = False) ->
     )
 
 
-def mart_customer_segments(fact: DataFrame) -> DataFrame:
+def mart_customer_segments(fact: DataFrame, unique_order_ids: bool = False) -> DataFrame:
     """Per segment, country and product category: revenue, distinct orders and
-    mean order value. NULL labels form their own groups."""
+    mean order value. NULL labels form their own groups.
+
+    ``unique_order_ids``: see :func:`mart_kpis`. A weighted fact keeps a staged
+    row at most once per (segment, country), so unique staged ids stay unique
+    inside each group.
+    """
     agg = with_unit_weight(fact).groupBy("segment", "country", "product_category").agg(
-        *_measures(False))
+        *_measures(unique_order_ids))
     return agg.select(
         "segment", "country", "product_category",
         rounded_units("_rev", 2).alias("revenue"),

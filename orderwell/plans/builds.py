@@ -79,7 +79,8 @@ def build_warehouse(spark: SparkSession, raw_orders: DataFrame, raw_customers: D
         marts.mart_segment_performance(weighted, unique_order_ids=raw_ids_unique), "mart_segment_performance")
     t["mart_customer_segments"] = wh.replace(
         marts.mart_customer_segments(facts.weighted_fact(t["stg_orders"], t["dim_customers"],
-                                                         ("segment", "country"), match_segment)),
+                                                         ("segment", "country"), match_segment),
+                                     unique_order_ids=raw_ids_unique),
         "mart_customer_segments")
     if weather_days is not None:
         t["dim_weather_daily"] = wh.replace(dimensions.dim_weather_daily(weather_days), "dim_weather_daily")

@@ -135,3 +135,16 @@ def test_build_is_repeatable(spark, folder):
     res = builds.build_with_fallback(spark, folder).first()
     assert (res.dataset_key, res.weather_loaded) == ("nyc_taxi_weather", True)
     assert stored == first["raw_orders"]
+
+
+def test_weighted_marts_equal_marts_over_stored_fact(spark, folder):
+    from orderwell.operators import marts
+    from orderwell.sources.tables import Warehouse
+    builds.build_trip_warehouse(spark, folder).collect()
+    wh = Warehouse.for_mode(spark, "trips")
+    fact = wh.read("fct_orders")
+    for stored, direct in [("mart_kpis", marts.mart_kpis(fact)),
+                           ("mart_segment_performance", marts.mart_segment_performance(fact)),
+                           ("mart_customer_segments", marts.mart_customer_segments(fact))]:
+        table = wh.read(stored)
+        assert table.exceptAll(direct).count() == 0 and direct.exceptAll(table).count() == 0
