@@ -107,8 +107,11 @@ def weather_correlation(daily: DataFrame) -> DataFrame:
         "precip_mm", "temp_c_mean")
 
     def corr(a: str, b: str):
+        # Pearson's r from centred moments; a constant series has no correlation
+        # (NULL), and the guarded division never divides by zero.
         ok = (F.count(F.lit(1)) >= 2) & (F.var_pop(a) > 0) & (F.var_pop(b) > 0)
-        return F.when(ok, F.corr(a, b))
+        r = F.try_divide(F.covar_pop(a, b), F.sqrt(F.var_pop(a) * F.var_pop(b)))
+        return F.when(ok, r)
 
     return days.agg(
         F.count(F.lit(1)).cast("bigint").alias("days"),

@@ -41,7 +41,7 @@ def scan_weather_documents(docs: DataFrame) -> DataFrame:
         "fetched_at",
         F.inline(F.arrays_zip(*lists)),
     )
-    parsed = F.to_date(F.col("t"), "yyyy-MM-dd")
+    parsed = F.try_to_date(F.col("t"), "yyyy-MM-dd")
     day = F.when(
         parsed.isNull(),
         F.raise_error(F.concat(F.lit("unparseable weather date: "), F.coalesce(F.col("t"), F.lit("NULL")))),
