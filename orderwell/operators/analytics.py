@@ -40,14 +40,16 @@ def revenue_hierarchy(rows: DataFrame, path: list[str]) -> DataFrame:
     ``avg_order_value`` (leaves with NULL value left out; NULL when the weight
     sum is 0). ``level`` is the depth (1 for the first label), so a NULL label
     is told apart from a parent row. Built with ``rollup`` and ``grouping_id``.
+    Sums are exact decimals (revenues and values carry cents), so a parent does
+    not depend on the order its leaves are added in.
     """
     valued = F.col("avg_order_value").isNotNull()
+    revenue = F.col("revenue").cast("decimal(20,4)")
+    weighted_value = revenue * F.col("avg_order_value").cast("decimal(20,4)")
     agg = rows.rollup(*path).agg(
-        F.sum("revenue").alias("revenue"),
-        F.sum(F.when(valued, F.col("revenue") * F.col("avg_order_value"))).alias("_wv"),
-        F.sum(F.when(valued, F.col("revenue"))).alias("_w"),
-        F.first("avg_order_value", ignorenulls=False).alias("_leaf_aov"),
-        F.count(F.lit(1)).alias("_n"),
+        F.sum(revenue).cast("double").alias("revenue"),
+        F.sum(F.when(valued, weighted_value)).cast("double").alias("_wv"),
+        F.sum(F.when(valued, revenue)).cast("double").alias("_w"),
         F.grouping_id(*path).alias("_gid"),
     )
     depth = len(path)

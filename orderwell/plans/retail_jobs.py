@@ -139,16 +139,20 @@ def revenue_hierarchy_segment(spark: SparkSession, source_dir: str) -> DataFrame
                                        ["segment", "country", "product_category"])
 
 
-_AOV = """CASE WHEN sum(CASE WHEN avg_order_value IS NOT NULL THEN revenue END) <> 0
-            THEN sum(CASE WHEN avg_order_value IS NOT NULL THEN revenue * avg_order_value END)
-                 / sum(CASE WHEN avg_order_value IS NOT NULL THEN revenue END) END"""
+_REV = "CAST(sum(CAST(revenue AS DECIMAL(18,2))) AS DOUBLE)"
+_AOV = """CASE WHEN CAST(sum(CASE WHEN avg_order_value IS NOT NULL THEN CAST(revenue AS DECIMAL(18,2)) END) AS DOUBLE) <> 0
+            THEN CAST(sum(CASE WHEN avg_order_value IS NOT NULL
+                               THEN CAST(revenue AS DECIMAL(18,2)) * CAST(avg_order_value AS DECIMAL(18,2)) END)
+                      AS DOUBLE)
+                 / CAST(sum(CASE WHEN avg_order_value IS NOT NULL THEN CAST(revenue AS DECIMAL(18,2)) END) AS DOUBLE)
+       END"""
 
 REVENUE_HIERARCHY_SEGMENT_SQL = f"""WITH m AS ({RETAIL_CUSTOMER_SEGMENTS_SQL})
 SELECT 3 AS level, segment, country, product_category, revenue, avg_order_value FROM m
 UNION ALL
-SELECT 2, segment, country, CAST(NULL AS VARCHAR), sum(revenue), {_AOV} FROM m GROUP BY segment, country
+SELECT 2, segment, country, CAST(NULL AS VARCHAR), {_REV}, {_AOV} FROM m GROUP BY segment, country
 UNION ALL
-SELECT 1, segment, CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), sum(revenue), {_AOV} FROM m GROUP BY segment"""
+SELECT 1, segment, CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), {_REV}, {_AOV} FROM m GROUP BY segment"""
 
 
 def check_duplicate_order_keys(spark: SparkSession, source_dir: str) -> DataFrame:

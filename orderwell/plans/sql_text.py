@@ -79,9 +79,10 @@ WEATHER_DAYS = """
           FROM weather_documents) d"""
 
 DIM_WEATHER = f"""
-    SELECT day AS pickup_date, w.temp AS temp_c_mean, w.precip AS precip_mm, w.snow AS snow_mm
-    FROM (SELECT day, arg_max({{'temp': temp, 'precip': precip, 'snow': snow}}, fetched_at) AS w
-          FROM ({WEATHER_DAYS}) GROUP BY day)"""
+    SELECT day AS pickup_date, temp AS temp_c_mean, precip AS precip_mm, snow AS snow_mm
+    FROM (SELECT *, row_number() OVER (PARTITION BY day ORDER BY fetched_at DESC) AS newest
+          FROM ({WEATHER_DAYS}))
+    WHERE newest = 1"""
 
 # Retail staging, exact imputation, whole-row distinct.
 STAGED_RETAIL = """

@@ -175,10 +175,14 @@ def revenue_hierarchy_channel_zone(spark: SparkSession, source_dir: str) -> Data
 REVENUE_HIERARCHY_CHANNEL_ZONE_SQL = f"""WITH t AS ({TOP_SEGMENTS_SQL})
 SELECT 2 AS level, payment_channel, pickup_zone, revenue, avg_order_value FROM t
 UNION ALL
-SELECT 1 AS level, payment_channel, CAST(NULL AS VARCHAR) AS pickup_zone, sum(revenue) AS revenue,
-       CASE WHEN sum(CASE WHEN avg_order_value IS NOT NULL THEN revenue END) <> 0
-            THEN sum(CASE WHEN avg_order_value IS NOT NULL THEN revenue * avg_order_value END)
-                 / sum(CASE WHEN avg_order_value IS NOT NULL THEN revenue END) END AS avg_order_value
+SELECT 1 AS level, payment_channel, CAST(NULL AS VARCHAR) AS pickup_zone,
+       CAST(sum(CAST(revenue AS DECIMAL(18,2))) AS DOUBLE) AS revenue,
+       CASE WHEN CAST(sum(CASE WHEN avg_order_value IS NOT NULL THEN CAST(revenue AS DECIMAL(18,2)) END) AS DOUBLE) <> 0
+            THEN CAST(sum(CASE WHEN avg_order_value IS NOT NULL
+                               THEN CAST(revenue AS DECIMAL(18,2)) * CAST(avg_order_value AS DECIMAL(18,2)) END)
+                      AS DOUBLE)
+                 / CAST(sum(CASE WHEN avg_order_value IS NOT NULL THEN CAST(revenue AS DECIMAL(18,2)) END) AS DOUBLE)
+       END AS avg_order_value
 FROM t GROUP BY payment_channel"""
 
 
