@@ -64,16 +64,21 @@ def _conformed(spark: SparkSession, source_dir: str) -> DataFrame:
     return conform.conform_trip_orders(inputs.trips(spark, source_dir))
 
 
+def _conformed_stored(spark: SparkSession, source_dir: str) -> DataFrame:
+    # The defect steps read their input several times (count, candidates,
+    # pass-through rows); reading the stored raw layer keeps them from
+    # recomputing the dense keys each time.
+    return Warehouse.for_mode(spark, TRIP_MODE).replace(_conformed(spark, source_dir), "raw_orders")
+
+
 def inject_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Conformed trip orders plus copies of min(300, N // 20) of them (seed 9)."""
-    return defects.inject_duplicates(_conformed(spark, source_dir))
+    return defects.inject_duplicates(_conformed_stored(spark, source_dir))
 
 
 def _with_copies_stored(spark: SparkSession, source_dir: str) -> DataFrame:
-    # The defect chain re-reads its input several times; storing the copied
-    # layer once keeps later steps from recomputing the dense keys.
     wh = Warehouse.for_mode(spark, TRIP_MODE)
-    return wh.replace(defects.inject_duplicates(_conformed(spark, source_dir)), "defect_copies")
+    return wh.replace(defects.inject_duplicates(_conformed_stored(spark, source_dir)), "defect_copies")
 
 
 def inject_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
