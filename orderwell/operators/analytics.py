@@ -81,18 +81,33 @@ def report_summary(dataset_key: str, fact_count: DataFrame | None, report: DataF
     revenue change and its text with one decimal and a percent sign.
 
     ``fact_count`` is a one-row frame with ``fact_records``, or None when the
-    fact table is absent.
+    fact table is absent. The one-row inputs are stacked as named values and
+    folded into one row by a single aggregation.
     """
-    facts = fact_count.select("fact_records") if fact_count is not None else None
-    failed = report.agg(F.count_if(F.col("value") > 0).cast("bigint").alias("failed_checks"))
-    pct = change.select("revenue_change_pct")
-    out = failed.crossJoin(pct)
-    out = (out.crossJoin(facts) if facts is not None
-           else out.withColumn("fact_records", F.lit(0).cast("bigint")))
+    parts = [
+        report.agg(F.count_if(F.col("value") > 0).cast("double").alias("v"))
+              .select(F.lit("failed_checks").alias("k"), "v"),
+        change.select(F.lit("revenue_change_pct").alias("k"), F.col("revenue_change_pct").alias("v")),
+    ]
+    if fact_count is not None:
+        parts.append(fact_count.select(F.lit("fact_records").alias("k"),
+                                       F.col("fact_records").cast("double").alias("v")))
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+
+    def value(name: str):
+        return F.max(F.when(F.col("k") == name, F.col("v")))
+
+    row = stacked.agg(
+        F.coalesce(value("fact_records"), F.lit(0.0)).cast("bigint").alias("fact_records"),
+        value("failed_checks").cast("bigint").alias("failed_checks"),
+        value("revenue_change_pct").alias("revenue_change_pct"),
+    )
     text = F.concat(F.format_string("%.1f", F.col("revenue_change_pct")), F.lit("%"))
-    return out.select(
+    return row.select(
         F.lit(dataset_key).alias("dataset_key"),
-        F.coalesce("fact_records", F.lit(0).cast("bigint")).alias("fact_records"),
+        "fact_records",
         "failed_checks",
         "revenue_change_pct",
         text.alias("revenue_change_text"),
