@@ -261,3 +261,22 @@ c AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, chann
 SELECT order_month, channel AS payment_channel, rides,
        rides / sum(rides) OVER (PARTITION BY order_month) AS ride_share
 FROM c"""
+
+
+TRIP_QUALITY_REPORT_SQL = f"""{TRIP_CTES}
+SELECT 'raw_order_duplicates' AS test, CAST(0 AS BIGINT) AS value
+UNION ALL SELECT 'staging_null_net_revenue', CAST(count(*) FILTER (WHERE net_revenue IS NULL) AS BIGINT) FROM st
+UNION ALL SELECT 'negative_distance_after_cleaning', CAST(count(*) FILTER (WHERE trip_distance < 0) AS BIGINT) FROM st
+UNION ALL SELECT 'null_order_date_after_cleaning', CAST(count(*) FILTER (WHERE order_date IS NULL) AS BIGINT) FROM st"""
+
+CHECK_NEGATIVE_DISTANCE_SQL = f"""{TRIP_CTES}
+SELECT 'negative_distance_after_cleaning' AS test, CAST(count(*) FILTER (WHERE trip_distance < 0) AS BIGINT) AS value
+FROM st"""
+
+REPORT_SUMMARY_SQL = f"""WITH c AS ({REVENUE_CHANGE_SQL}),
+q AS ({TRIP_QUALITY_REPORT_SQL}),
+n AS ({TRIP_CTES} SELECT CAST(coalesce(sum(k), 0) AS BIGINT) AS fact_records FROM f)
+SELECT 'nyc_taxi_weather' AS dataset_key, n.fact_records,
+       (SELECT CAST(count(*) FILTER (WHERE value > 0) AS BIGINT) FROM q) AS failed_checks,
+       c.revenue_change_pct, printf('%.1f', c.revenue_change_pct) || '%' AS revenue_change_text
+FROM c, n"""

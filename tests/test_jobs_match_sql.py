@@ -23,6 +23,9 @@ JOBS = {
     "revenue_hierarchy_channel_zone": (trip_marts.revenue_hierarchy_channel_zone,
                                        trip_marts.REVENUE_HIERARCHY_CHANNEL_ZONE_SQL),
     "monthly_metric_series": (trip_marts.monthly_metric_series, trip_marts.MONTHLY_METRIC_SERIES_SQL),
+    "trip_quality_report": (trip_marts.trip_quality_report, trip_marts.TRIP_QUALITY_REPORT_SQL),
+    "check_negative_distance": (trip_marts.check_negative_distance, trip_marts.CHECK_NEGATIVE_DISTANCE_SQL),
+    "report_summary": (trip_marts.report_summary, trip_marts.REPORT_SUMMARY_SQL),
     "scan_weather_documents": (weather_jobs.scan_weather_documents, weather_jobs.SCAN_WEATHER_DOCUMENTS_SQL),
     "dim_weather_daily": (weather_jobs.dim_weather_daily, weather_jobs.DIM_WEATHER_DAILY_SQL),
     "daily_rides_weather": (weather_jobs.daily_rides_weather, weather_jobs.DAILY_RIDES_WEATHER_SQL),
