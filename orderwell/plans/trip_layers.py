@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderwell.operators import conform, defects, facts, ranking, staging
 from orderwell.plans import inputs
 from orderwell.plans.sql_text import ALL_TRIPS, CHANNEL
+from orderwell.schemas import TRIP_SCHEMA
 from orderwell.sources.tables import Warehouse
 from orderwell.sources.trips import DEFAULT_TRIP_TABLES, schema_drift_report, trip_paths
 
@@ -183,3 +184,31 @@ def staged_trips_with_hour(trips: DataFrame) -> DataFrame:
          .otherwise(F.coalesce(F.nanvl("trip_distance", F.lit(None).cast("double")), F.lit(0.0)))
          .alias("trip_distance"),
     )
+
+
+def _drift_sql() -> str:
+    expected = ", ".join(f"({i}, '{f.name}', '{f.dataType.simpleString()}')"
+                         for i, f in enumerate(TRIP_SCHEMA.fields))
+    # DuckDB type names of a file's columns as Spark's short names
+    spark_name = ("CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' "
+                  "WHEN 'SMALLINT' THEN 'smallint' WHEN 'TINYINT' THEN 'tinyint' WHEN 'DOUBLE' THEN 'double' "
+                  "WHEN 'FLOAT' THEN 'float' WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' "
+                  "WHEN 'DATE' THEN 'date' ELSE lower(column_type) END")
+    found = " UNION ALL ".join(
+        f"SELECT '{t}' AS source, column_name, {spark_name} AS found_type FROM (DESCRIBE {t})"
+        for t in DEFAULT_TRIP_TABLES)
+    sources = ", ".join(f"('{t}')" for t in DEFAULT_TRIP_TABLES)
+    return f"""WITH expected(pos, column_name, expected_type) AS (VALUES {expected}),
+found AS ({found})
+SELECT s.source, e.column_name, f.found_type, e.expected_type,
+       CASE WHEN f.found_type IS NULL THEN 'missing'
+            WHEN f.found_type = e.expected_type THEN 'ok'
+            WHEN f.found_type IN ('tinyint', 'smallint', 'int', 'bigint') AND e.expected_type IN ('bigint', 'double')
+              THEN 'cast'
+            WHEN f.found_type = 'float' AND e.expected_type = 'double' THEN 'cast'
+            ELSE 'incompatible' END AS status
+FROM (VALUES {sources}) s(source) CROSS JOIN expected e
+LEFT JOIN found f ON f.source = s.source AND f.column_name = e.column_name"""
+
+
+TRIP_SCHEMA_DRIFT_REPORT_SQL = _drift_sql()

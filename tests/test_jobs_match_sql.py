@@ -10,6 +10,7 @@ from orderwell.plans import builds, diagnostics, incremental, retail_jobs, trip_
 
 JOBS = {
     "scan_monthly_trip_files": (trip_layers.scan_monthly_trip_files, trip_layers.SCAN_MONTHLY_TRIP_FILES_SQL),
+    "trip_schema_drift_report": (trip_layers.trip_schema_drift_report, trip_layers.TRIP_SCHEMA_DRIFT_REPORT_SQL),
     "conform_trips_to_customers": (trip_layers.conform_trips_to_customers,
                                    trip_layers.CONFORM_TRIPS_TO_CUSTOMERS_SQL),
     "trip_monthly_kpis": (trip_marts.trip_monthly_kpis, trip_marts.TRIP_MONTHLY_KPIS_SQL),
