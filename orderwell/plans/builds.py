@@ -166,7 +166,7 @@ def build_trip_warehouse_showcase(spark: SparkSession, source_dir: str) -> DataF
 
 
 def probe_trip_source(spark: SparkSession, paths: dict[str, str]) -> str | None:
-    """Why the trip source cannot be used, or None when every file reads under the contract.
+    """Why the trip source cannot be used, or None when every file reads under the trip schema.
 
     Resolves each file's schema and checks it, then reads one row; a failure
     later in the run is not caught here and fails the run.

@@ -20,7 +20,7 @@ RETAIL_ORDERS_TABLE = "retail_orders"
 
 def trips(spark: SparkSession, source_dir: str, with_source: bool = False,
           tables: tuple[str, ...] = DEFAULT_TRIP_TABLES) -> DataFrame:
-    """All monthly trip rows under the trip contract."""
+    """All monthly trip rows under the trip schema."""
     return scan_trip_files(spark, trip_paths(source_dir, tables), with_source=with_source)
 
 

@@ -1,6 +1,6 @@
-"""Shared fragments of the reference SQL that states what the jobs return.
+"""Shared fragments of the SQL that states what the jobs return.
 
-The reference SQL is written for an in-process SQL engine (DuckDB dialect) over
+That SQL is written for an in-process SQL engine (DuckDB dialect) over
 the input tables registered as views under their table names. The tests run
 it beside the Spark jobs and compare the results.
 """
@@ -33,7 +33,7 @@ def exact_mean(sum_units: str, n: str) -> str:
 
 CHANNEL = "CASE payment_type WHEN 1 THEN 'card' WHEN 2 THEN 'cash' ELSE 'other' END"
 
-# Both monthly trip files as one table under the trip contract.
+# Both monthly trip files as one table under the trip schema.
 TRIPS = """
     SELECT CAST(VendorID AS BIGINT) AS VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
            CAST(passenger_count AS DOUBLE) AS passenger_count, trip_distance,

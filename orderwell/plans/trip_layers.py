@@ -19,7 +19,7 @@ PREVIEW_ROWS = 20
 
 
 def scan_monthly_trip_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Both monthly trip files as one table, each checked and cast to the trip contract."""
+    """Both monthly trip files as one table, each checked and cast to the trip schema."""
     return inputs.trips(spark, source_dir)
 
 
@@ -27,7 +27,7 @@ SCAN_MONTHLY_TRIP_FILES_SQL = ALL_TRIPS
 
 
 def trip_schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per file and contract column: found type, expected type, status."""
+    """Per file and schema column: found type, expected type, status."""
     return schema_drift_report(spark, trip_paths(source_dir, DEFAULT_TRIP_TABLES))
 
 

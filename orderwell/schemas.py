@@ -1,4 +1,4 @@
-"""Table contracts of the warehouse, as explicit Spark schemas and column lists."""
+"""Table schemas of the warehouse, as explicit Spark schemas and column lists."""
 
 from __future__ import annotations
 

@@ -3,7 +3,7 @@
 Trip files of different months type some columns differently (for example a
 vendor code stored as int in one month and bigint in another). Spark's
 multi-path read and ``mergeSchema`` reject such drift, so each file is read on
-its own, checked against the trip contract, cast to it and appended by name.
+its own, checked against the trip schema, cast to it and appended by name.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
 class TripSchemaError(ValueError):
-    """A trip file lacks a contract column or types it in a way that cannot be cast."""
+    """A trip file lacks a schema column or types it in a way that cannot be cast."""
 
 
 def table_path(source_dir: str, table: str) -> str:
@@ -36,7 +36,7 @@ def table_path(source_dir: str, table: str) -> str:
 
 
 def cast_status(found: T.DataType | None, expected: T.DataType) -> str:
-    """How a found column type relates to the contract type.
+    """How a found column type relates to the expected type.
 
     ``ok`` when equal, ``cast`` when every value converts without loss
     (integral to bigint or double, float to double), ``missing`` when absent,
@@ -63,11 +63,11 @@ class ColumnCheck:
 
 
 def check_trip_schema(source: str, schema: T.StructType,
-                      contract: T.StructType = TRIP_SCHEMA) -> list[ColumnCheck]:
-    """Compare a file schema with the contract, column by column (names match exactly)."""
+                      expected: T.StructType = TRIP_SCHEMA) -> list[ColumnCheck]:
+    """Compare a file schema with the expected one, column by column (names match exactly)."""
     found = {f.name: f.dataType for f in schema.fields}
     out = []
-    for field in contract.fields:
+    for field in expected.fields:
         dtype = found.get(field.name)
         out.append(ColumnCheck(
             source=source,
@@ -80,28 +80,28 @@ def check_trip_schema(source: str, schema: T.StructType,
 
 
 def conform_trip_file(df: DataFrame, source: str,
-                      contract: T.StructType = TRIP_SCHEMA) -> DataFrame:
-    """Cast one trip file to the contract, failing with the file and column named."""
-    problems = [c for c in check_trip_schema(source, df.schema, contract)
+                      expected: T.StructType = TRIP_SCHEMA) -> DataFrame:
+    """Cast one trip file to the trip schema, failing with the file and column named."""
+    problems = [c for c in check_trip_schema(source, df.schema, expected)
                 if c.status in ("missing", "incompatible")]
     if problems:
         detail = ", ".join(f"{p.column_name} ({p.status}: found {p.found_type}, "
                            f"expected {p.expected_type})" for p in problems)
         raise TripSchemaError(f"trip file {source}: {detail}")
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in contract.fields])
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in expected.fields])
 
 
 def read_trip_file(spark: SparkSession, path: str, source: str | None = None,
-                   contract: T.StructType = TRIP_SCHEMA) -> DataFrame:
-    """Read one monthly trip file and cast it to the trip contract."""
+                   expected: T.StructType = TRIP_SCHEMA) -> DataFrame:
+    """Read one monthly trip file and cast it to the trip schema."""
     source = source or path.rstrip("/").rsplit("/", 1)[-1].removesuffix(".parquet")
-    return conform_trip_file(spark.read.parquet(path), source, contract)
+    return conform_trip_file(spark.read.parquet(path), source, expected)
 
 
 def scan_trip_files(spark: SparkSession, paths: dict[str, str],
-                    contract: T.StructType = TRIP_SCHEMA,
+                    expected: T.StructType = TRIP_SCHEMA,
                     with_source: bool = False) -> DataFrame:
-    """All rows of the given trip files as one table under the trip contract.
+    """All rows of the given trip files as one table under the trip schema.
 
     ``paths`` maps a source name to its file. Columns are matched by name;
     repeated rows stay and nothing is repaired. With ``with_source`` a
@@ -109,7 +109,7 @@ def scan_trip_files(spark: SparkSession, paths: dict[str, str],
     """
     frames = []
     for source, path in paths.items():
-        df = read_trip_file(spark, path, source, contract)
+        df = read_trip_file(spark, path, source, expected)
         if with_source:
             df = df.withColumn("source", F.lit(source))
         frames.append(df)
@@ -138,7 +138,7 @@ def file_month(source: str) -> str:
 
 
 def schema_drift_report(spark: SparkSession, paths: dict[str, str],
-                        contract: T.StructType = TRIP_SCHEMA) -> DataFrame:
+                        expected: T.StructType = TRIP_SCHEMA) -> DataFrame:
     """Per (source, column): found type, expected type and status.
 
     Reads only file footers. The build stops on any ``missing`` or
@@ -148,7 +148,7 @@ def schema_drift_report(spark: SparkSession, paths: dict[str, str],
     for source, path in paths.items():
         schema = spark.read.parquet(path).schema
         rows.extend((c.source, c.column_name, c.found_type, c.expected_type, c.status)
-                    for c in check_trip_schema(source, schema, contract))
+                    for c in check_trip_schema(source, schema, expected))
     schema = T.StructType([
         T.StructField("source", T.StringType()),
         T.StructField("column_name", T.StringType()),

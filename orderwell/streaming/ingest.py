@@ -54,7 +54,7 @@ def source_of(path: str) -> str:
 
 
 def conform_landed(spark: SparkSession, paths: list[str], batch_id: int) -> DataFrame:
-    """Read landed trip files under the trip contract and map them to raw orders."""
+    """Read landed trip files under the trip schema and map them to raw orders."""
     frames = [read_trip_file(spark, p, source_of(p)) for p in sorted(paths)]
     trips = frames[0]
     for f in frames[1:]:

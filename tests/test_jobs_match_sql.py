@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables."""
+"""Each job against the SQL that states its result, run by DuckDB over the same tables."""
 
 import math
 import os

@@ -148,3 +148,16 @@ def test_weighted_marts_equal_marts_over_stored_fact(spark, folder):
                            ("mart_customer_segments", marts.mart_customer_segments(fact))]:
         table = wh.read(stored)
         assert table.exceptAll(direct).count() == 0 and direct.exceptAll(table).count() == 0
+
+
+def test_showcase_run_plants_and_repairs(spark, folder):
+    n = trip_layers.scan_monthly_trip_files(spark, folder).count()
+    out = {r.metric: r.value for r in builds.build_trip_warehouse_showcase(spark, folder).collect()}
+    sampled = min(300_000, n)
+    copies = min(300, sampled // 20)
+    assert out["raw_orders"] == sampled + copies
+    assert out["raw_order_duplicates"] == copies
+    # fares default to 0, so every blanked revenue is imputed; negatives become NULL
+    assert out["staging_null_net_revenue"] == 0 and out["negative_distance_after_cleaning"] == 0
+    assert out["null_order_date_after_cleaning"] == 0
+    assert out["failed_checks"] == (1 if copies else 0)
