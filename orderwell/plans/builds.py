@@ -51,10 +51,6 @@ class BuildResult:
     summary: DataFrame
 
 
-def _count(df: DataFrame, name: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).cast("bigint").alias("value")).select(F.lit(name).alias("metric"), "value")
-
-
 def build_warehouse(spark: SparkSession, raw_orders: DataFrame, raw_customers: DataFrame,
                     weather_days: DataFrame | None, dataset_key: str, warehouse: Warehouse,
                     raw_ids_unique: bool = False, match_segment: bool = False) -> BuildResult:
@@ -95,9 +91,10 @@ def build_warehouse(spark: SparkSession, raw_orders: DataFrame, raw_customers: D
                         "layer_row_counts")
     t["quality_report"], t["layer_row_counts"] = checks, counts
     datasets = {
-        "monthly_kpis": t["mart_kpis"],
+        # marts are small; the bundle stores them in display order
+        "monthly_kpis": marts.sort_rows(t["mart_kpis"]),
         "segment_performance": marts.top_segments(t["mart_segment_performance"], EXPORT_SEGMENTS).drop("position"),
-        "weather_impact": t["mart_weather_impact"],
+        "weather_impact": marts.sort_rows(t["mart_weather_impact"]),
         "raw_orders_sample": t["raw_orders"].orderBy("order_id", *[c for c in t["raw_orders"].columns
                                                                    if c != "order_id"]).limit(PREVIEW_ROWS),
         "stg_orders_sample": t["stg_orders"].orderBy("order_id", *[c for c in t["stg_orders"].columns
