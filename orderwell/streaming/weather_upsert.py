@@ -2,10 +2,11 @@
 
 The stream keeps, per day, the newest fetch seen so far in its state store
 (a streaming ``max_by`` on ``fetched_at``) and emits the days a document
-changed. Each batch merges those days into a table partitioned by month,
-again keeping the newest ``fetched_at`` per day, and rewrites only the months
-it touches. Landing order does not matter, an older document never replaces a
-newer one, and a document landed twice changes nothing.
+changed. Each batch keeps the days whose fetch is newer than the stored one,
+merges them into a table partitioned by month (again keeping the newest
+``fetched_at`` per day) and rewrites only the months they fall in. Landing
+order does not matter, an older document never replaces a newer one, and a
+document landed twice writes nothing.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderwell.schemas import WEATHER_DOCUMENT_SCHEMA, WEATHER_MEASURES
 from orderwell.sources.weather import scan_weather_documents
-from orderwell.streaming.merge import read_touched, replace_partitions
+from orderwell.streaming.merge import read_touched, replace_partitions, table_exists
 
 def newest_per_day(days: DataFrame) -> DataFrame:
     """Per day: the newest fetch's values and its ``fetched_at``, plus the month."""
@@ -32,9 +33,19 @@ def newest_per_day(days: DataFrame) -> DataFrame:
 def merge_batch(spark: SparkSession, table_dir: str):
     def handle(updated: DataFrame, batch_id: int) -> None:
         updated = updated.withColumn("month", F.trunc("pickup_date", "month"))
-        touched = updated.select("month").distinct()
+        stored_all = spark.read.parquet(table_dir) if table_exists(spark, table_dir) else None
+        if stored_all is not None:
+            # only days whose newest fetch is newer than the stored one change the table
+            known = stored_all.select("pickup_date", F.col("fetched_at").alias("_stored_at"))
+            updated = (updated.join(known, "pickup_date", "left")
+                              .where(F.col("_stored_at").isNull() | (F.col("fetched_at") > F.col("_stored_at")))
+                              .drop("_stored_at"))
+        changed = updated.checkpoint(eager=True)
+        if changed.isEmpty():
+            return
+        touched = changed.select("month").distinct()
         stored = read_touched(spark, table_dir, touched, "month")
-        rows = updated if stored is None else stored.unionByName(updated)
+        rows = changed if stored is None else stored.unionByName(changed)
         merged = (rows.groupBy("pickup_date", "month")
                   .agg(F.max_by(F.struct("fetched_at", "temp_c_mean", "precip_mm", "snow_mm"),
                                 F.col("fetched_at")).alias("w"))
