@@ -18,44 +18,69 @@ from orderwell.operators.facts import WEIGHT, with_unit_weight
 from orderwell.operators.joins import dimension_join
 
 
-def _w() -> Column:
-    return F.col(WEIGHT)
-
-
-def _weighted_sum(c: str) -> Column:
-    return F.sum(_w() * to_units(c))
-
-
-def _weighted_count(c: str) -> Column:
-    return F.sum(F.when(to_units(c).isNotNull(), _w()))
-
-
-def _order_count(unique_order_ids: bool) -> Column:
-    # With one unique id per staged row and one weighted row per staged row,
-    # distinct orders are plain row counts: no distinct aggregation needed.
-    return F.count(F.lit(1)) if unique_order_ids else F.count_distinct("order_id")
+# Additive measures of a fact row, summed by every mart: staged rows, fact
+# rows, and revenue and distance sums (in integer units) with their counts.
+MEASURES = ["_n", "_w", "_rev", "_rev_n", "_dist", "_dist_n"]
+CUBE_KEYS = ["order_month", "order_date", "customer_id", "channel", "pu_location_id"]
+
+
+def measure_rows(fact: DataFrame) -> DataFrame:
+    """Fact rows (weighted or not) with the additive measure columns; an order
+    cube already has them and is returned as is."""
+    if all(m in fact.columns for m in MEASURES):
+        return fact
+    f = with_unit_weight(fact)
+    w = F.col(WEIGHT)
+    rev, dist = to_units("net_revenue"), to_units("trip_distance")
+    return f.withColumns({
+        "_n": F.lit(1).cast("bigint"),
+        "_w": w,
+        "_rev": w * rev,
+        "_rev_n": F.when(rev.isNotNull(), w),
+        "_dist": w * dist,
+        "_dist_n": F.when(dist.isNotNull(), w),
+    })
+
+
+def _sums() -> list[Column]:
+    return [F.sum(m).alias(m) for m in MEASURES]
+
+
+def order_cube(fact: DataFrame, keys: list[str] = CUBE_KEYS) -> DataFrame:
+    """The fact summed per day, customer, channel and pickup location.
+
+    Every trip mart groups by a coarser key (month, channel and zone, day), so
+    they all read this cube instead of the fact. Its size is bounded by the
+    calendar and the key domains, not by the number of orders: one pass over
+    the fact, aggregated map-side, feeds every mart. Distinct order counts
+    need unique order ids (one row per staged order).
+    """
+    return measure_rows(fact).groupBy(*keys).agg(*_sums())
 
 
-def _measures(unique_order_ids: bool) -> list[Column]:
-    return [
-        _order_count(unique_order_ids).alias("orders"),
-        _weighted_sum("net_revenue").alias("_rev"),
-        _weighted_count("net_revenue").alias("_rev_n"),
-        _weighted_sum("trip_distance").alias("_dist"),
-        _weighted_count("trip_distance").alias("_dist_n"),
-    ]
+def _orders(measured: DataFrame, unique_order_ids: bool) -> Column:
+    # With one unique id per staged row, distinct orders are plain sums of
+    # row counts: no distinct aggregation needed.
+    if unique_order_ids:
+        return F.sum("_n")
+    if "order_id" not in measured.columns:
+        raise ValueError("distinct order counts need order ids; an order cube needs unique ids")
+    return F.count_distinct("order_id")
 
 
 def mart_kpis(fact: DataFrame, unique_order_ids: bool = False) -> DataFrame:
     """Per ``order_month``: distinct orders, distinct customers, revenue,
     mean order value and mean trip distance. Months without fact rows are absent.
 
-    ``unique_order_ids`` states that each row of ``fact`` is a different order
-    (weighted trip facts), which turns the distinct order count into a count.
+    ``fact`` is a fact, a weighted fact or an order cube. ``unique_order_ids``
+    states that each staged row is a different order (trip facts), which turns
+    the distinct order count into a count.
     """
-    agg = with_unit_weight(fact).groupBy("order_month").agg(
-        *_measures(unique_order_ids),
+    m = measure_rows(fact)
+    agg = m.groupBy("order_month").agg(
+        _orders(m, unique_order_ids).alias("orders"),
         F.count_distinct("customer_id").alias("active_customers"),
+        *_sums(),
     )
     return agg.select(
         "order_month",
@@ -70,12 +95,11 @@ def mart_kpis(fact: DataFrame, unique_order_ids: bool = False) -> DataFrame:
 def mart_segment_performance(fact: DataFrame, unique_order_ids: bool = False) -> DataFrame:
     """Per payment channel and pickup zone (the pickup location id as text):
     revenue, distinct orders, mean order value, mean trip distance."""
-    keyed = with_unit_weight(fact).select(
-        F.col("channel").alias("payment_channel"),
-        F.col("pu_location_id").cast("string").alias("pickup_zone"),
-        "order_id", "net_revenue", "trip_distance", WEIGHT,
-    )
-    agg = keyed.groupBy("payment_channel", "pickup_zone").agg(*_measures(unique_order_ids))
+    m = measure_rows(fact)
+    keyed = m.withColumn("payment_channel", F.col("channel")).withColumn(
+        "pickup_zone", F.col("pu_location_id").cast("string"))
+    agg = keyed.groupBy("payment_channel", "pickup_zone").agg(
+        _orders(m, unique_order_ids).alias("orders"), *_sums())
     return agg.select(
         "payment_channel", "pickup_zone",
         rounded_units("_rev", 2).alias("revenue"),
@@ -93,8 +117,9 @@ def mart_customer_segments(fact: DataFrame, unique_order_ids: bool = False) -> D
     row at most once per (segment, country), so unique staged ids stay unique
     inside each group.
     """
-    agg = with_unit_weight(fact).groupBy("segment", "country", "product_category").agg(
-        *_measures(unique_order_ids))
+    m = measure_rows(fact)
+    agg = m.groupBy("segment", "country", "product_category").agg(
+        _orders(m, unique_order_ids).alias("orders"), *_sums())
     return agg.select(
         "segment", "country", "product_category",
         rounded_units("_rev", 2).alias("revenue"),
@@ -104,18 +129,13 @@ def mart_customer_segments(fact: DataFrame, unique_order_ids: bool = False) -> D
 
 
 def daily_fact_totals(fact: DataFrame) -> DataFrame:
-    """Fact pre-aggregated per order day: rides, revenue and distance sums.
+    """Fact (or order cube) summed per order day.
 
     Joining weather to this table instead of to the fact keeps the weather join
     as small as the calendar, whatever the fact size.
     """
-    return with_unit_weight(fact).groupBy("order_month", F.col("order_date").alias("day")).agg(
-        F.sum(_w()).alias("rides"),
-        _weighted_sum("net_revenue").alias("_rev"),
-        _weighted_count("net_revenue").alias("_rev_n"),
-        _weighted_sum("trip_distance").alias("_dist"),
-        _weighted_count("trip_distance").alias("_dist_n"),
-    )
+    return (measure_rows(fact).groupBy("order_month", F.col("order_date").alias("day")).agg(*_sums())
+            .withColumnRenamed("_w", "rides"))
 
 
 def mart_weather_impact(fact: DataFrame, weather: DataFrame) -> DataFrame:
@@ -164,15 +184,10 @@ def top_segments(segments: DataFrame, k: int = 100) -> DataFrame:
 
 def hourly_profile(staged_with_hour: DataFrame) -> DataFrame:
     """Per pickup hour 0..23: rides, revenue and mean distance."""
-    agg = with_unit_weight(staged_with_hour).groupBy("pickup_hour").agg(
-        F.sum(_w()).alias("rides"),
-        _weighted_sum("net_revenue").alias("_rev"),
-        _weighted_sum("trip_distance").alias("_dist"),
-        _weighted_count("trip_distance").alias("_dist_n"),
-    )
+    agg = measure_rows(staged_with_hour).groupBy("pickup_hour").agg(*_sums())
     return agg.select(
         F.col("pickup_hour").cast("int").alias("pickup_hour"),
-        F.col("rides").cast("bigint").alias("rides"),
+        F.col("_w").cast("bigint").alias("rides"),
         rounded_units("_rev", 2).alias("revenue"),
         rounded_mean("_dist", "_dist_n", 3).alias("avg_trip_distance"),
     )
@@ -180,13 +195,10 @@ def hourly_profile(staged_with_hour: DataFrame) -> DataFrame:
 
 def daily_demand(staged: DataFrame) -> DataFrame:
     """Per pickup day: rides and exact revenue (in units, plus rounded)."""
-    agg = with_unit_weight(staged).groupBy(F.col("order_date").alias("pickup_date")).agg(
-        F.sum(_w()).alias("rides"),
-        _weighted_sum("net_revenue").alias("_rev"),
-    )
+    agg = measure_rows(staged).groupBy(F.col("order_date").alias("pickup_date")).agg(*_sums())
     return agg.select(
         "pickup_date",
-        F.col("rides").cast("bigint").alias("rides"),
+        F.col("_w").cast("bigint").alias("rides"),
         rounded_units("_rev", 2).alias("revenue"),
         (F.col("_rev").cast("double") / F.lit(10000.0)).alias("revenue_exact"),
     )
@@ -212,13 +224,10 @@ def approx_distinct(c: str, lg_k: int = SKETCH_LG_K) -> Column:
 def approx_monthly_kpis(fact: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """As :func:`mart_kpis`, with sketch-based distinct counts of orders and
     customers; sums and means stay exact."""
-    agg = with_unit_weight(fact).groupBy("order_month").agg(
+    agg = measure_rows(fact).groupBy("order_month").agg(
         approx_distinct("order_id", lg_k).alias("orders"),
         approx_distinct("customer_id", lg_k).alias("active_customers"),
-        _weighted_sum("net_revenue").alias("_rev"),
-        _weighted_count("net_revenue").alias("_rev_n"),
-        _weighted_sum("trip_distance").alias("_dist"),
-        _weighted_count("trip_distance").alias("_dist_n"),
+        *_sums(),
     )
     return agg.select(
         "order_month",

@@ -70,9 +70,17 @@ def build_warehouse(spark: SparkSession, raw_orders: DataFrame, raw_customers: D
     t["fct_orders"] = wh.replace(facts.fct_orders(t["stg_orders"], t["dim_customers"], match_segment),
                                  "fct_orders")
     weighted = facts.weighted_fact(t["stg_orders"], t["dim_customers"], match_segment=match_segment)
-    t["mart_kpis"] = wh.replace(marts.mart_kpis(weighted, unique_order_ids=raw_ids_unique), "mart_kpis")
+    if raw_ids_unique:
+        # One pass over the staged orders feeds every month, segment and weather
+        # mart through the order cube, whose size is bounded by the calendar
+        # and the key domains rather than by the number of orders.
+        t["agg_orders_daily"] = wh.replace(marts.order_cube(weighted), "agg_orders_daily")
+        mart_input = t["agg_orders_daily"]
+    else:
+        mart_input = weighted
+    t["mart_kpis"] = wh.replace(marts.mart_kpis(mart_input, unique_order_ids=raw_ids_unique), "mart_kpis")
     t["mart_segment_performance"] = wh.replace(
-        marts.mart_segment_performance(weighted, unique_order_ids=raw_ids_unique), "mart_segment_performance")
+        marts.mart_segment_performance(mart_input, unique_order_ids=raw_ids_unique), "mart_segment_performance")
     t["mart_customer_segments"] = wh.replace(
         marts.mart_customer_segments(facts.weighted_fact(t["stg_orders"], t["dim_customers"],
                                                          ("segment", "country"), match_segment),
@@ -80,7 +88,7 @@ def build_warehouse(spark: SparkSession, raw_orders: DataFrame, raw_customers: D
         "mart_customer_segments")
     if weather_days is not None:
         t["dim_weather_daily"] = wh.replace(dimensions.dim_weather_daily(weather_days), "dim_weather_daily")
-        t["mart_weather_impact"] = wh.replace(marts.mart_weather_impact(weighted, t["dim_weather_daily"]),
+        t["mart_weather_impact"] = wh.replace(marts.mart_weather_impact(mart_input, t["dim_weather_daily"]),
                                               "mart_weather_impact")
     else:
         t["dim_weather_daily"] = wh.replace_empty(WEATHER_DAILY_SCHEMA, "dim_weather_daily")
