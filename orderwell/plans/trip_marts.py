@@ -187,8 +187,13 @@ FROM t GROUP BY payment_channel"""
 
 
 def monthly_metric_series(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Long monthly series: orders, active customers, revenue and precipitation."""
-    return analytics.metric_series(_kpis(spark, source_dir), _weather_impact(spark, source_dir))
+    """Long monthly series: orders, active customers, revenue and precipitation.
+
+    Both marts read one order cube, so the trips are aggregated once.
+    """
+    cube = marts.order_cube(weighted_trip_fact(inputs.trips(spark, source_dir)))
+    kpis = marts.mart_kpis(cube, unique_order_ids=True)
+    return analytics.metric_series(kpis, marts.mart_weather_impact(cube, _weather(spark, source_dir)))
 
 
 MONTHLY_METRIC_SERIES_SQL = f"""WITH k AS ({TRIP_MONTHLY_KPIS_SQL}), wi AS ({TRIP_WEATHER_IMPACT_SQL})
@@ -216,10 +221,9 @@ def check_negative_distance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline figures of the trip build: fact records, failed checks, revenue change."""
-    trips = inputs.trips(spark, source_dir)
-    fact = weighted_trip_fact(trips)
-    fact_count = fact.agg(F.sum("fact_rows").alias("fact_records"))
-    change = analytics.revenue_change(marts.mart_kpis(fact, unique_order_ids=True))
+    cube = marts.order_cube(weighted_trip_fact(inputs.trips(spark, source_dir)))
+    fact_count = cube.agg(F.sum("_w").alias("fact_records"))
+    change = analytics.revenue_change(marts.mart_kpis(cube, unique_order_ids=True))
     report = trip_quality_report(spark, source_dir)
     return analytics.report_summary(TRIP_DATASET_KEY, fact_count, report, change)
 
