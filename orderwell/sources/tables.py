@@ -21,6 +21,9 @@ def shared_dir(spark: SparkSession) -> str:
     value = spark.conf.get(CHECKPOINT_CONF, None)
     if not value:
         value = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    if not value:
+        # a checkpoint folder set on the context after start-up
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} (a folder all executors share) or {WAREHOUSE_CONF}")
