@@ -37,3 +37,24 @@ def test_sum_of_units_is_exact_where_doubles_drift(spark):
     df = spark.createDataFrame([(0.1,)] * 10 + [(0.2,)] * 10, "x double")
     total = df.agg(F.sum(to_units("x")).alias("s")).select(rounded_units("s", 2).alias("r")).first().r
     assert total == 3.0
+
+
+def test_rounding_matches_decimal_on_random_sums(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    pairs = st.lists(st.tuples(st.integers(-10**15, 10**15), st.integers(1, 10**6)), min_size=1, max_size=40)
+
+    @settings(max_examples=15, deadline=None)
+    @given(pairs)
+    def check(rows):
+        df = spark.createDataFrame(rows, "s long, n long")
+        got = df.select(rounded_units("s", 2).alias("r"), rounded_mean("s", "n", 2).alias("m"),
+                        rounded_mean("s", "n", 3).alias("m3")).collect()
+        for (s, n), r in zip(rows, got):
+            exact = Decimal(s) / Decimal(10000)
+            assert r.r == _half_up(exact, 2)
+            assert r.m == _half_up(exact / n, 2)
+            assert r.m3 == _half_up(exact / n, 3)
+
+    check()
