@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderwell.functions.money import to_units
 from orderwell.operators import quality
 from orderwell.operators.joins import dimension_join
 from orderwell.plans import inputs
-from orderwell.plans.sql_text import ALL_TRIPS, CHANNEL, TRIPS
+from orderwell.plans.sql_text import ALL_TRIPS, CHANNEL, TRIPS, units
 from orderwell.plans.trip_layers import staged_trips_unkeyed
 from orderwell.sources.trips import DEFAULT_TRIP_TABLES, file_month
 
@@ -71,3 +72,71 @@ SELECT 'raw_customers' AS layer, CAST(count(*) AS BIGINT) AS rows FROM p
 UNION ALL SELECT 'raw_orders', count(*) FROM trips
 UNION ALL SELECT 'stg_orders', count(*) FROM st
 UNION ALL SELECT 'fct_orders', CAST(coalesce(sum(k), 0) AS BIGINT) FROM st JOIN k USING (customer_id)"""
+
+
+# Fare parts and surcharges that make up a trip's total, in file order.
+FARE_PARTS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+              "congestion_surcharge", "airport_fee"]
+
+
+def fare_component_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per monthly trip file: trips whose total differs from the sum of its fare
+    parts and surcharges (a missing part counts as 0) by more than half a cent,
+    and refunds (negative totals). Sums are exact in integer units."""
+    trips = inputs.trips(spark, source_dir, with_source=True)
+    parts = None
+    for p in FARE_PARTS:
+        u = F.coalesce(to_units(p), F.lit(0).cast("bigint"))
+        parts = u if parts is None else parts + u
+    total = to_units("total_amount")
+    return trips.groupBy("source").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count(total).cast("bigint").alias("with_total"),
+        F.count_if(F.abs(total - parts) > 50).cast("bigint").alias("total_mismatch"),
+        F.count_if(total < 0).cast("bigint").alias("refunds"),
+    )
+
+
+_PARTS_SQL = " + ".join(f"coalesce({units(p)}, 0)" for p in FARE_PARTS)
+
+FARE_COMPONENT_CHECK_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS source, count(*) AS rows, count(total_amount) AS with_total,
+       count(*) FILTER (WHERE abs({units('total_amount')} - ({_PARTS_SQL})) > 50) AS total_mismatch,
+       count(*) FILTER (WHERE total_amount < 0) AS refunds
+FROM ({TRIPS.format(table=t)})""" for t in DEFAULT_TRIP_TABLES)
+
+
+def trip_duration_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per monthly trip file and pickup month: trips with both times, mean
+    duration in minutes over trips that end after they start (exact, rounded
+    half away from zero to two places), drop-offs before the pickup, and trips
+    lasting more than a day."""
+    trips = inputs.trips(spark, source_dir, with_source=True).where(
+        F.col("tpep_pickup_datetime").isNotNull() & F.col("tpep_dropoff_datetime").isNotNull())
+    secs = F.timestamp_diff("SECOND", F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"))
+    agg = trips.groupBy("source", F.trunc("tpep_pickup_datetime", "month").alias("pickup_month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("trips"),
+        F.sum(F.when(secs >= 0, secs)).alias("_secs"),
+        F.count_if(secs >= 0).alias("_n"),
+        F.count_if(secs < 0).cast("bigint").alias("dropoff_before_pickup"),
+        F.count_if(secs > 86400).cast("bigint").alias("over_one_day"),
+    )
+    # minutes to two places: seconds x 100 / 60, rounded half away from zero
+    mean = F.expr("CASE WHEN _n = 0 THEN NULL ELSE "
+                  "CAST((2 * 100 * _secs + 60 * _n) div (2 * 60 * _n) AS DOUBLE) / 100 END")
+    return agg.select("source", "pickup_month", "trips", mean.alias("avg_duration_min"),
+                      "dropoff_before_pickup", "over_one_day")
+
+
+TRIP_DURATION_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS source, CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS pickup_month,
+       count(*) AS trips,
+       CASE WHEN count(*) FILTER (WHERE d >= 0) = 0 THEN NULL
+            ELSE CAST((2 * 100 * sum(d) FILTER (WHERE d >= 0) + 60 * count(*) FILTER (WHERE d >= 0))
+                      // (2 * 60 * count(*) FILTER (WHERE d >= 0)) AS DOUBLE) / 100 END AS avg_duration_min,
+       count(*) FILTER (WHERE d < 0) AS dropoff_before_pickup,
+       count(*) FILTER (WHERE d > 86400) AS over_one_day
+FROM (SELECT *, date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) AS d
+      FROM ({TRIPS.format(table=t)})
+      WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL)
+GROUP BY 2""" for t in DEFAULT_TRIP_TABLES)

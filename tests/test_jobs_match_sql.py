@@ -64,6 +64,8 @@ JOBS = {
     "refresh_changed_months": (incremental.refresh_changed_months, trip_marts.MONTHLY_KPIS_ONE_ROW_PER_TRIP_SQL),
     "zone_daily_demand": (trip_marts.zone_daily_demand, trip_marts.ZONE_DAILY_DEMAND_SQL),
     "payment_mix_by_month": (trip_marts.payment_mix_by_month, trip_marts.PAYMENT_MIX_BY_MONTH_SQL),
+    "fare_component_check": (diagnostics.fare_component_check, diagnostics.FARE_COMPONENT_CHECK_SQL),
+    "trip_duration_profile": (diagnostics.trip_duration_profile, diagnostics.TRIP_DURATION_PROFILE_SQL),
 }
 
 TABLES = ["trips_2023_01", "trips_2023_02", "weather_documents", "retail_customers", "retail_orders"]
