@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderwell.functions.codes import TRIP_DATASET_KEY
-from orderwell.functions.money import rounded_units, to_units
+from orderwell.functions.money import rounded_mean, rounded_units, to_units
 from orderwell.operators import analytics, dimensions, marts, quality
 from orderwell.plans import inputs
 from orderwell.plans.sql_text import (
@@ -284,3 +284,27 @@ SELECT 'nyc_taxi_weather' AS dataset_key, n.fact_records,
        (SELECT CAST(count(*) FILTER (WHERE value > 0) AS BIGINT) FROM q) AS failed_checks,
        c.revenue_change_pct, printf('%.1f', c.revenue_change_pct) || '%' AS revenue_change_text
 FROM c, n"""
+
+
+def vendor_monthly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per pickup month and vendor (missing vendor as 0): trips, revenue, mean
+    order value and mean distance, each staged trip counted once, to compare
+    meter vendors over time."""
+    staged = staged_trips_unkeyed(inputs.trips(spark, source_dir)).withColumn(
+        "order_month", F.trunc("order_date", "month"))
+    cube = marts.order_cube(staged, ["order_month", "customer_id"])
+    return cube.select(
+        "order_month", F.col("customer_id").alias("vendor_id"),
+        F.col("_n").cast("bigint").alias("trips"),
+        rounded_units("_rev", 2).alias("revenue"),
+        rounded_mean("_rev", "_rev_n", 2).alias("avg_order_value"),
+        rounded_mean("_dist", "_dist_n", 3).alias("avg_trip_distance"),
+    )
+
+
+VENDOR_MONTHLY_KPIS_SQL = f"""{TRIP_CTES}
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, customer_id AS vendor_id, count(*) AS trips,
+       {round_sum(f"sum({units('net_revenue')})", 2)} AS revenue,
+       {round_mean(f"sum({units('net_revenue')})", "count(net_revenue)", 2)} AS avg_order_value,
+       {round_mean(f"sum({units('trip_distance')})", "count(trip_distance)", 3)} AS avg_trip_distance
+FROM st GROUP BY 1, 2"""

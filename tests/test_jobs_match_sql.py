@@ -66,6 +66,7 @@ JOBS = {
     "payment_mix_by_month": (trip_marts.payment_mix_by_month, trip_marts.PAYMENT_MIX_BY_MONTH_SQL),
     "fare_component_check": (diagnostics.fare_component_check, diagnostics.FARE_COMPONENT_CHECK_SQL),
     "trip_duration_profile": (diagnostics.trip_duration_profile, diagnostics.TRIP_DURATION_PROFILE_SQL),
+    "vendor_monthly_kpis": (trip_marts.vendor_monthly_kpis, trip_marts.VENDOR_MONTHLY_KPIS_SQL),
 }
 
 TABLES = ["trips_2023_01", "trips_2023_02", "weather_documents", "retail_customers", "retail_orders"]
