@@ -43,3 +43,18 @@ def test_sample_cap_exact_subset_and_repeatable(spark):
     assert s1.exceptAll(s2).count() == 0 and s2.exceptAll(s1).count() == 0
     assert sample_cap(df, 10_000).count() == df.count()
     assert sample_cap(df, 250, seed=43).exceptAll(s1).count() > 0
+
+
+def test_sample_and_keys_do_not_depend_on_file_layout(spark, data_dir, tmp_path):
+    import os
+    from orderwell.sources.trips import scan_trip_files
+    src = os.path.join(data_dir, "sf0.001", "trips_2023_01.parquet")
+    trips = spark.read.parquet(src)
+    trips.coalesce(1).write.parquet(str(tmp_path / "one"))
+    trips.repartition(5).write.parquet(str(tmp_path / "five"))
+    one = scan_trip_files(spark, {"jan": str(tmp_path / "one")})
+    five = scan_trip_files(spark, {"jan": str(tmp_path / "five")})
+    a, b = sample_cap(one, 300, seed=7), sample_cap(five, 300, seed=7)
+    assert a.count() == 300 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    ka, kb = assign_surrogate_key(one), assign_surrogate_key(five)
+    assert ka.exceptAll(kb).count() == 0 and kb.exceptAll(ka).count() == 0
