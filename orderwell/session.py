@@ -6,6 +6,8 @@ for callers that build their own session.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Target bytes per shuffle partition after adaptive coalescing.
@@ -42,3 +44,21 @@ def build_session(app: str = "orderwell", master: str | None = None, input_bytes
     for k, v in recommended_conf(input_bytes, cores).items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
+
+
+def use_shared_folder(spark: SparkSession) -> str:
+    """Make sure the session has a checkpoint folder, and return it.
+
+    A folder set in ``spark.checkpoint.dir`` or on the context is used as it is.
+    Only a local master gets a temporary folder; on a cluster, where executors
+    would not see each other's files there, a missing setting is an error.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="orderwell-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
