@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderwell.llm.joins import splittable
+
 START, END = "<|im_start|>", "<|im_end|>"
 
 
@@ -44,6 +46,7 @@ def collapse_snapshots(turns: DataFrame) -> DataFrame:
     passed = (talks.select("n_turns", F.posexplode(F.slice("hashes", 2, F.greatest(F.col("n_turns") - 1, F.lit(0))))
                            .alias("place", "within"))
                    .groupBy((F.col("place") + 1).alias("long"), "within").count())
+    passed = splittable(passed)
     whole = ends.join(passed, (ends["hash"] == passed["within"]) & (ends["n_turns"] == passed["long"]), "left_anti")
     kept = whole.groupBy("n_turns", "hash").agg(F.min("conv_id").alias("keep_id"), F.count("*").alias("n_snapshots"))
     line = lambda said: F.concat(F.lit(START), F.coalesce(said["role"], F.lit("unknown")), F.lit("\n"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderwell.llm.joins import short_list, splittable
 from orderwell.llm.text import SPACE, whole
 
 # A chunk ends after a sentence end that follows one of these letters, which
@@ -43,6 +44,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
                        F.monotonically_increasing_id().alias("row")).checkpoint()
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
     groups = slim.groupBy(F.col("recipe").alias("same")).agg(first.alias("keep"), F.count("*").alias("group_size"))
+    groups = splittable(groups)
     return slim.join(groups, slim["recipe"] == groups["same"]).select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256")
@@ -52,12 +54,13 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents that :func:`find_copies` keeps, with the columns of ``docs``.
 
     Only the identities of dropped documents are joined to the texts; while they
-    are few Spark sends them to the texts instead of moving the texts.
+    are few they are sent to the texts, which then need not move.
     """
     verdict = (find_copies(docs).groupBy("doc_id", "text_sha256")
                .agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
                .where(~F.col("kept") | (F.col("rows") > 1))
-               .withColumnRenamed("doc_id", "gone_id").withColumnRenamed("text_sha256", "gone_text")).checkpoint()
+               .withColumnsRenamed({"doc_id": "gone_id", "text_sha256": "gone_text"}))
+    verdict = short_list(verdict)
     digest = F.sha2(normalised(F.col("text")), 256)
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("id"), digest.alias("digest"))
     same = rows["id"].eqNullSafe(verdict["gone_id"]) & (rows["digest"] == verdict["gone_text"])

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderwell.llm.joins import short_list
+
 WORD_BUCKETS = 1 << 15
 # Labelled texts the word shares are counted from at most.
 MAX_FITTED = 20_000
@@ -112,8 +114,8 @@ def identify(pages: DataFrame, shares: WordShares) -> DataFrame:
         F.col("host").alias("host_key"), F.array(*[share(k, F.col("parent_share")) for k in span]).alias("prior"))
     ratio = lambda key: votes(key).select(F.col(key).alias(f"{key}_key"), F.array(
         *[F.log(share(k, base) / base[k]) for k in span]).alias(f"{key}_ratio"))
-    joined = read.join(hosts, F.col("host") == F.col("host_key"))
-    joined = reduce(lambda df, key: df.join(ratio(key), F.col(key) == F.col(f"{key}_key")), ("declared", "suffix"), joined)
+    joined = read.join(short_list(hosts), F.col("host") == F.col("host_key"))
+    joined = reduce(lambda df, key: df.join(short_list(ratio(key)), F.col(key) == F.col(f"{key}_key")), ("declared", "suffix"), joined)
     logs = F.array(*[F.col("likelihood")[k] + F.log(F.col("prior")[k]) + F.col("declared_ratio")[k]
                      + F.col("suffix_ratio")[k] for k in span])
     best = lambda values: names[(F.array_position(values, F.array_max(values)) - 1).cast("int")]

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderwell.llm.joins import short_list
 from orderwell.llm.text import symbol_count, whole, word_count
 
 # Slices of the key order per source. One slice is sorted by one task.
@@ -111,6 +112,7 @@ def copies(measured: DataFrame, cut: DataFrame) -> DataFrame:
     """Add ``copies``, how often the mix takes each document, and its source's figures."""
     extra = (F.col("slice") < F.col("end_slice")) | ((F.col("slice") == F.col("end_slice"))
                                                       & (F.col("key") <= F.col("end_key")))
+    cut = short_list(cut)
     return (measured.join(cut, measured["source"].eqNullSafe(cut["mix_source"]))
                     .withColumn("copies", F.col("epochs") + F.when(extra, 1).otherwise(0)))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderwell.llm.joins import short_list
 from orderwell.llm.text import symbol_count, whole, words
 
 MIN_WORDS = 50
@@ -127,6 +128,7 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """The documents that :func:`judge` keeps, with the columns of ``docs``."""
-    bad = (judge(docs, trusted).where("not kept").select(F.col("doc_id").alias("bad_id"), "text_key").distinct())
+    bad = short_list(judge(docs, trusted).where("not kept")
+                     .select(F.col("doc_id").alias("bad_id"), "text_key").distinct())
     return docs.join(bad, docs["doc_id"].eqNullSafe(bad["bad_id"])
                      & (F.xxhash64(docs["text"]) == bad["text_key"]), "left_anti")

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderwell.llm.components import smallest_linked
+from orderwell.llm.joins import short_list, splittable
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -246,7 +247,7 @@ def group_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int =
     stars = smallest_linked(links(distinct.select("bits"), radius))
     grouped = distinct.join(stars, distinct["bits"] == stars["node"], "left").select(
         "bits", "first", F.coalesce("root", "bits").alias("root"))
-    firsts = grouped.groupBy(F.col("root").alias("group")).agg(F.min("first").alias("component_id"))
+    firsts = splittable(grouped.groupBy(F.col("root").alias("group")).agg(F.min("first").alias("component_id")))
     named = grouped.join(firsts, grouped["root"] == firsts["group"]).select(
         F.col("bits").alias("of"), "component_id")
     return prints.join(named, prints["bits"] == named["of"]).select(
@@ -262,4 +263,5 @@ def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int =
     gone = (group_near_copies(docs, words, radius).where("doc_id is not null")
             .groupBy(F.col("doc_id").alias("gone_id"))
             .agg(F.max(F.col("doc_id") == F.col("component_id")).alias("stands")).where("not stands"))
+    gone = short_list(gone.select("gone_id"))
     return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")

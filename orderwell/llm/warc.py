@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderwell.llm.joins import splittable
 from orderwell.llm.text import whole
 
 # Skippable frame that holds the dictionary, as WARC readers expect it.
@@ -123,8 +124,8 @@ def plan_records(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     """
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), whole(F.col("html")).alias("html"))
     rows = rows.withColumn("payload", F.sha2("html", 256))
-    heads = (rows.where(F.octet_length("html") >= min_bytes)
-                 .groupBy(F.col("payload").alias("same")).agg(F.max("page_id").alias("head")))
+    heads = splittable(rows.where(F.octet_length("html") >= min_bytes)
+                           .groupBy(F.col("payload").alias("same")).agg(F.max("page_id").alias("head")))
     return rows.join(heads, rows["payload"] == heads["same"], "left").select(
         "page_id", "url", "html", F.when(~F.col("page_id").eqNullSafe(F.col("head")), F.col("head")).alias("refers_to"))
 
