@@ -33,7 +33,7 @@ WINDOW = 8
 CUT_BITS = 10
 MIN_CHUNK = 256
 # Bytes of chunks a worker remembers before it starts its table anew.
-REMEMBERED = 32 << 20
+REMEMBERED = 16 << 20
 # One space between two ASCII characters that aren't white space: the tokenizer
 # always starts a new piece with it.
 SPLIT = re.compile(rb"(?<=[!-~]) (?=[!-~])")
