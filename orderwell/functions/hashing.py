@@ -19,8 +19,3 @@ def row_key(columns: list[str], seed: int) -> Column:
     """Uniform non-negative 63-bit key of a row's values under ``seed``."""
     h = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in columns])
     return F.shiftrightunsigned(h, 1)
-
-
-def uniform(columns: list[str], seed: int) -> Column:
-    """Uniform double in [0, 1) derived from the row key."""
-    return row_key(columns, seed).cast("double") / F.lit(float(KEY_SPACE))

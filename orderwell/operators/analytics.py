@@ -104,7 +104,8 @@ def report_summary(dataset_key: str, fact_count: DataFrame | None, report: DataF
         value("failed_checks").cast("bigint").alias("failed_checks"),
         value("revenue_change_pct").alias("revenue_change_pct"),
     )
-    text = F.concat(F.format_string("%.1f", F.col("revenue_change_pct")), F.lit("%"))
+    text = F.when(F.col("revenue_change_pct").isNotNull(),
+                  F.concat(F.format_string("%.1f", F.col("revenue_change_pct")), F.lit("%")))
     return row.select(
         F.lit(dataset_key).alias("dataset_key"),
         "fact_records",

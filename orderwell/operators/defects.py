@@ -3,8 +3,8 @@
 The demonstration build corrupts clean input on purpose so the repairs of the
 staging layer have something to repair. Rows are picked by the lowest seeded
 hash keys (see :mod:`orderwell.operators.ranking`), so the same input and seed
-pick the same rows whatever the partitioning. Only the few candidate rows are
-shuffled; every other row streams through untouched.
+pick the same rows whatever the partitioning. A copy and its original have keys
+of their own, so a defect can hit one of them alone.
 """
 
 from __future__ import annotations

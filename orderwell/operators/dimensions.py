@@ -24,7 +24,8 @@ def dim_weather_daily(weather_days: DataFrame) -> DataFrame:
     """
     latest = F.max_by(
         F.struct("temperature_2m_mean", "precipitation_sum", "snowfall_sum"),
-        F.col("fetched_at"),
+        # a document of unknown age counts as older than any other
+        F.struct("fetched_at"),
     )
     return (weather_days.groupBy(F.col("day").alias("pickup_date"))
             .agg(latest.alias("_w"))
@@ -34,20 +35,3 @@ def dim_weather_daily(weather_days: DataFrame) -> DataFrame:
                 F.col("_w.precipitation_sum").alias("precip_mm"),
                 F.col("_w.snowfall_sum").alias("snow_mm"),
             ))
-
-
-def dim_weather_daily_with_fetch(weather_days: DataFrame) -> DataFrame:
-    """As :func:`dim_weather_daily`, keeping the ``fetched_at`` each day came from."""
-    latest = F.max_by(
-        F.struct("fetched_at", "temperature_2m_mean", "precipitation_sum", "snowfall_sum"),
-        F.col("fetched_at"),
-    )
-    return (weather_days.groupBy(F.col("day").alias("pickup_date"))
-            .agg(latest.alias("_w"))
-            .select(
-                "pickup_date",
-                F.col("_w.temperature_2m_mean").alias("temp_c_mean"),
-                F.col("_w.precipitation_sum").alias("precip_mm"),
-                F.col("_w.snowfall_sum").alias("snow_mm"),
-                F.col("_w.fetched_at").alias("fetched_at"),
-            ))

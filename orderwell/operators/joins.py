@@ -10,11 +10,14 @@ share of the rows, so there are at most 1/share of them) and is broadcast.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 # A fact key is hot when it holds more than this share of the fact rows.
 HOT_KEY_SHARE = 0.01
 # Sub-keys a hot key is split into.
@@ -23,9 +26,15 @@ SALT_BUCKETS = 64
 _SALT, _HOT = "_join_salt", "_join_hot"
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counted, not estimated)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` is within both limits (measured, not estimated).
+
+    One aggregate adds up rows and text lengths, combined in each task.
+    """
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in df.dtypes if kind == "string"]
+    width = sum(texts, F.lit(16 * len(df.columns))).cast("bigint")
+    found = df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(width), F.lit(0)).alias("bytes")).first()
+    return found["rows"] <= max_rows and found["bytes"] <= max_bytes
 
 
 def hot_keys(df: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE,
@@ -54,8 +63,10 @@ def dimension_join(fact: DataFrame, dim: DataFrame, keys: list[str], how: str =
         cond = [fact[k] == d[k] for k in keys] + [extra_condition(fact, d)]
         return fact.join(d, cond, how).drop(*[d[k] for k in keys])
     hot = F.broadcast(hot_keys(fact, keys, hot_share))
+    # rows without a key match nothing and would otherwise all meet in one task
+    spread = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys], F.coalesce(_HOT, F.lit(False)))
     salted_fact = (fact.join(hot, keys, "left")
-                       .withColumn(_SALT, F.when(F.col(_HOT), F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]),
+                       .withColumn(_SALT, F.when(spread, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]),
                                                                       F.lit(salt_buckets)))
                                             .otherwise(F.lit(0)).cast("int"))
                        .drop(_HOT))

@@ -59,15 +59,12 @@ def check_missing_dates(stg: DataFrame) -> DataFrame:
     return _as_checks(staging_check_counts(stg), [MISSING_ORDER_DATE])
 
 
-def quality_report(raw: DataFrame, stg: DataFrame, raw_ids_unique: bool = False) -> DataFrame:
+def quality_report(raw: DataFrame, stg: DataFrame) -> DataFrame:
     """The four checks of a build as ``(test, value)`` rows.
 
-    ``raw_ids_unique`` states that the raw ids are a dense surrogate key, so the
-    duplicate-key count is 0 without a distinct count over the raw table. The
-    raw table and the staged table are each scanned once.
+    The raw table and the staged table are each scanned once.
     """
-    dup = (raw.limit(0).agg(F.lit(0).cast("bigint").alias(DUPLICATE_KEYS)) if raw_ids_unique
-           else raw.agg(duplicate_key_count(raw).alias(DUPLICATE_KEYS)))
+    dup = raw.agg(duplicate_key_count(raw).alias(DUPLICATE_KEYS))
     staged = staging_check_counts(stg)
     return _as_checks(dup, [DUPLICATE_KEYS]).unionByName(
         _as_checks(staged, [NULL_NET_REVENUE, NEGATIVE_DISTANCE, MISSING_ORDER_DATE]))

@@ -1,34 +1,29 @@
 """Distributed dense ranking by a seeded row hash.
 
 ``hash_rank`` numbers the rows of a DataFrame 1..N in the order of a seeded
-63-bit hash of their values (ties broken on the values themselves). It is the
-base of repeatable sampling, dense surrogate keys and planted defects.
+63-bit hash of their values and their copy number. It is the base of repeatable
+sampling, dense surrogate keys and planted defects.
 
 How it stays parallel and skew-proof:
 
-1. Identical rows are collapsed first with a grouped count. The partial
-   aggregation runs map-side, so even a group of copies holding a third of all
-   rows leaves each task as a single row with its multiplicity.
-2. Distinct rows are split into hash-range buckets (the top bits of the hash),
-   so each bucket holds a similar number of distinct rows. A running sum of
-   multiplicities inside each bucket gives each distinct row its id range.
+1. Identical rows are collapsed with a grouped count, combined map-side, and
+   expanded again with copy numbers 1..m. The copies of a row therefore have
+   hashes of their own and are drawn one by one, not all or none. Large groups
+   of copies are expanded in chunks by many tasks, which does not change any
+   hash or rank.
+2. Rows are split into hash-range buckets (the top bits of the hash) of similar
+   size, and numbered within their bucket.
 3. Bucket offsets come from a table of bucket totals whose size is bounded by
    the bucket count, so it is broadcast.
-4. Ranges are expanded back to one row per copy. Copy groups longer than a
-   chunk get a bucket of their own, ranked after the others; their ranges are
-   cut into chunks and reshuffled, so a large copy group is expanded by many
-   tasks rather than one.
-
-Because the order is a function of the values and the seed only, the same
-input receives the same ranks whatever the partitioning or file layout;
-identical rows are interchangeable and receive a contiguous block of ranks.
+
+Because the order is a function of values, copy numbers and the seed only, the
+same input receives the same ranks whatever the partitioning or file layout.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +36,7 @@ MAX_BUCKET_BITS = 20
 # Copies expanded by one task before a copy group is split across tasks.
 EXPAND_CHUNK = 1 << 20
 
-_K, _B, _M, _END, _START, _C = "_hr_key", "_hr_bucket", "_hr_mult", "_hr_end", "_hr_start", "_hr_chunk"
+_K, _B, _M, _COPY, _C = "_hr_key", "_hr_bucket", "_hr_mult", "_hr_copy", "_hr_chunk"
 
 
 def bucket_bits(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
@@ -51,63 +46,49 @@ def bucket_bits(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     return min(MAX_BUCKET_BITS, math.ceil(math.log2(rows / rows_per_bucket)))
 
 
+def numbered_copies(df: DataFrame, expand_chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """Every row of ``df`` with its number, from 1, among the rows equal to it."""
+    cols = df.columns
+    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_M))
+    few = (grouped.where(F.col(_M) <= expand_chunk)
+                  .withColumn(_COPY, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(_M)))))
+    first, size = F.col(_C) * expand_chunk, F.lit(expand_chunk)
+    many = (grouped.where(F.col(_M) > expand_chunk)
+                   .withColumn(_C, F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                        F.floor((F.col(_M) - 1) / expand_chunk))))
+                   .repartition(F.xxhash64(*cols, _C))
+                   .withColumn(_COPY, F.explode(F.sequence(first + 1, F.least(first + size, F.col(_M))))))
+    return few.select(*cols, _COPY).unionByName(many.select(*cols, _COPY))
+
+
+def keyed_copies(df: DataFrame, seed: int, expand_chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """Every row of ``df`` with its copy number and its hash key under ``seed``."""
+    return numbered_copies(df, expand_chunk).withColumn(_K, row_key([*df.columns, _COPY], seed))
+
+
+def _rank_keyed(keyed: DataFrame, rank_col: str, rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Replace copy number and key by the dense rank in key order."""
+    cols = [c for c in keyed.columns if c not in (_K, _COPY)]
+    placed = keyed.withColumn(_B, F.shiftright(F.col(_K), KEY_BITS - bucket_bits(rows, rows_per_bucket)))
+    # at most 2^MAX_BUCKET_BITS rows, broadcast by construction
+    sizes = placed.groupBy(_B).agg(F.count(F.lit(1)).alias("_hr_size"))
+    before = Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = F.broadcast(sizes.select(_B, F.coalesce(F.sum("_hr_size").over(before), F.lit(0)).alias("_hr_offset")))
+    order = Window.partitionBy(_B).orderBy(_K, *[F.col(c).asc_nulls_first() for c in cols], _COPY)
+    return (placed.withColumn("_hr_place", F.row_number().over(order)).join(offsets, _B)
+                  .select((F.col("_hr_offset") + F.col("_hr_place")).cast("bigint").alias(rank_col), *cols))
+
+
 def hash_rank(df: DataFrame, seed: int, rank_col: str, total: int | None = None,
-              rows_per_bucket: int = ROWS_PER_BUCKET,
-              expand_chunk: int = EXPAND_CHUNK, key_col: str | None = None) -> DataFrame:
+              rows_per_bucket: int = ROWS_PER_BUCKET, expand_chunk: int = EXPAND_CHUNK) -> DataFrame:
     """Every row of ``df`` plus ``rank_col``: a dense rank 1..N in seeded hash order.
 
-    ``total`` is the row count when already known (saves a count). ``key_col``
-    names a column of ``df`` already holding ``row_key`` of the other columns
-    under ``seed``; it is dropped from the output.
-
-    Rows repeated more than ``expand_chunk`` times are ranked after all other
-    rows, in a bucket of their own; that keeps their expansion, which is cut
-    into chunks and spread over tasks, off the path of every other row.
+    ``total`` is the row count when already known (saves a count).
     """
-    cols = [c for c in df.columns if c != key_col]
-    if rank_col in cols:
+    if rank_col in df.columns:
         raise ValueError(f"{rank_col} already exists")
     n = df.count() if total is None else total
-    bits = bucket_bits(n, rows_per_bucket)
-    big_bucket = 1 << bits
-    keyed = df.withColumnRenamed(key_col, _K) if key_col else df.withColumn(_K, row_key(cols, seed))
-    keyed = keyed.withColumn(_B, F.shiftright(F.col(_K), KEY_BITS - bits))
-    # 1. collapse identical rows (map-side partial aggregation); large copy
-    #    groups move to their own bucket after the hash-range buckets
-    grouped = (keyed.groupBy(_B, _K, *cols).agg(F.count(F.lit(1)).alias(_M))
-                    .withColumn(_B, F.when(F.col(_M) > expand_chunk, F.lit(big_bucket).cast("bigint"))
-                                     .otherwise(F.col(_B))))
-    # 2. bucket offsets: at most 2^MAX_BUCKET_BITS + 1 rows, broadcast by construction
-    sizes = grouped.groupBy(_B).agg(F.sum(_M).alias("_hr_size"))
-    offsets = F.broadcast(sizes.select(
-        _B,
-        (F.sum("_hr_size").over(Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-         - F.col("_hr_size")).alias("_hr_offset"),
-    ))
-    order = [F.col(_K)] + [F.col(c).asc_nulls_first() for c in cols]
-    w = Window.partitionBy(_B).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def placed(part: DataFrame) -> DataFrame:
-        # 3. running multiplicity inside each bucket gives each distinct row its id range
-        running = part.withColumn(_END, F.sum(_M).over(w))
-        return (running.join(offsets, _B)
-                       .withColumn(_START, F.col("_hr_offset") + F.col(_END) - F.col(_M) + 1))
-
-    # The bucket filters sit on the window's partition column, so Spark applies
-    # them before the sort: each branch sorts only its own rows.
-    small = (placed(grouped.where(F.col(_B) != big_bucket))
-             .withColumn(rank_col, F.explode(F.sequence(F.col(_START), F.col(_START) + F.col(_M) - 1))))
-    # 4. large copy groups: cut into chunks, spread the chunks, then expand
-    big = (placed(grouped.where(F.col(_B) == big_bucket))
-           .withColumn(_C, F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                F.ceil(F.col(_M) / expand_chunk).cast("bigint") - 1)))
-           .repartition(F.col(_K), F.col(_C))
-           .withColumn(rank_col, F.explode(F.sequence(
-               F.col(_START) + F.col(_C) * expand_chunk,
-               F.least(F.col(_START) + (F.col(_C) + 1) * expand_chunk,
-                       F.col(_START) + F.col(_M)) - 1))))
-    out_cols = [F.col(rank_col).cast("bigint").alias(rank_col)] + [F.col(c) for c in cols]
-    return small.select(*out_cols).unionByName(big.select(*out_cols))
+    return _rank_keyed(keyed_copies(df, seed, expand_chunk), rank_col, n, rows_per_bucket)
 
 
 def key_threshold(wanted: int, total: int, margin: float = 0.05) -> int:
@@ -126,28 +107,22 @@ def lowest_hash_rows(df: DataFrame, n: int, seed: int, total: int, rank_col: str
     The candidates are all rows whose hash key lies below a threshold chosen so
     they number at least ``n`` (about ``n`` plus a small margin); they carry
     ``rank_col`` 1..C in hash order, so the ``n`` rows with the lowest hash keys
-    are those with rank <= n. Only the candidates are shuffled, however large
-    ``df`` is. The candidate set is checkpointed to the shared checkpoint
-    folder: that bounds the work a lost executor repeats and keeps the
-    optimizer from carrying the hash filter through the ranking plan.
+    are those with rank <= n. Only the candidates are sorted, however large
+    ``df`` is; they are checkpointed to the shared checkpoint folder, which
+    bounds the work a lost executor repeats.
     """
-    cols = df.columns
-    keyed = df.withColumn(_K, row_key(cols, seed))
+    keyed = keyed_copies(df, seed)
     threshold = key_threshold(n, total)
     while True:
         if threshold >= KEY_SPACE:
-            return hash_rank(keyed, seed, rank_col, total=total, key_col=_K), df.limit(0)
-        candidates = keyed.where(F.col(_K) < F.lit(threshold)).persist(StorageLevel.MEMORY_AND_DISK)
+            return _rank_keyed(keyed, rank_col, total), df.limit(0)
+        candidates = keyed.where(F.col(_K) < F.lit(threshold)).checkpoint(eager=True)
         found = candidates.count()
         if found >= n:
             break
-        candidates.unpersist()
         threshold = min(KEY_SPACE, threshold * 2)
-    stored = candidates.checkpoint(eager=True)
-    candidates.unpersist()
-    ranked = hash_rank(stored, seed, rank_col, total=found, key_col=_K)
-    rest = keyed.where(F.col(_K) >= F.lit(threshold)).drop(_K)
-    return ranked, rest
+    rest = keyed.where(F.col(_K) >= F.lit(threshold)).select(*df.columns)
+    return _rank_keyed(candidates, rank_col, found), rest
 
 
 def assign_surrogate_key(df: DataFrame, key_col: str = "order_id", seed: int = 0,

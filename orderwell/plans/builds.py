@@ -93,7 +93,7 @@ def build_warehouse(spark: SparkSession, raw_orders: DataFrame, raw_customers: D
     else:
         t["dim_weather_daily"] = wh.replace_empty(WEATHER_DAILY_SCHEMA, "dim_weather_daily")
         t["mart_weather_impact"] = wh.replace_empty(WEATHER_IMPACT_SCHEMA, "mart_weather_impact")
-    checks = wh.replace(quality.quality_report(t["raw_orders"], t["stg_orders"], raw_ids_unique), "quality_report")
+    checks = wh.replace(quality.quality_report(t["raw_orders"], t["stg_orders"]), "quality_report")
     counts = wh.replace(quality.layer_row_counts({k: t[k] for k in
                                                   ("raw_customers", "raw_orders", "stg_orders", "fct_orders")}),
                         "layer_row_counts")
@@ -110,7 +110,8 @@ def build_warehouse(spark: SparkSession, raw_orders: DataFrame, raw_customers: D
         "tests": checks,
         "row_counts": counts,
     }
-    report = publish_report(spark, datasets, dataset_key, f"{wh.root}/report")
+    # one bundle beside the warehouses of all modes: always that of the latest build
+    report = publish_report(spark, datasets, dataset_key, f"{wh.root.rpartition('/')[0]}/report")
     summary = (counts.select(F.col("layer").alias("metric"), F.col("rows").alias("value"))
                .unionByName(checks.select(F.col("test").alias("metric"), "value"))
                .unionByName(quality.failed_check_count(checks)

@@ -187,9 +187,10 @@ FROM ({STAGED_RETAIL})"""
 
 
 def retail_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The four checks of a retail build."""
+    """The four checks of a retail build, stored as ``quality_report``."""
     raw = conform.land_retail_orders(inputs.retail_orders(spark, source_dir))
-    return quality.quality_report(raw, _staged(spark, source_dir))
+    report = quality.quality_report(raw, _staged(spark, source_dir))
+    return Warehouse.for_mode(spark, RETAIL_MODE).replace(report, "quality_report")
 
 
 RETAIL_QUALITY_REPORT_SQL = f"""WITH s AS ({STAGED_RETAIL})

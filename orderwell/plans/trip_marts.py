@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from orderwell.functions.codes import TRIP_DATASET_KEY
 from orderwell.functions.money import rounded_mean, rounded_units, to_units
-from orderwell.operators import analytics, dimensions, marts, quality
-from orderwell.plans import inputs
+from orderwell.operators import analytics, dimensions, marts, quality, staging
+from orderwell.plans import inputs, trip_layers
 from orderwell.plans.sql_text import (
     DIM_WEATHER, TRIP_CTES, exact_mean, round_mean, round_sum, units,
 )
@@ -204,14 +204,10 @@ UNION ALL SELECT order_month, 'avg_precip_mm', avg_precip_mm FROM wi"""
 
 
 def trip_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The four checks of a trip build.
-
-    Raw order ids are a dense surrogate key, so the duplicate-key count is 0
-    by construction; the staging checks run over the staged trips.
-    """
-    trips = inputs.trips(spark, source_dir)
-    stg = staged_trips_unkeyed(trips)
-    return quality.quality_report(trips, stg, raw_ids_unique=True)
+    """The four checks of a trip build, over its stored raw orders; stored as ``quality_report``."""
+    raw = trip_layers.conform_trips_to_orders(spark, source_dir)
+    report = quality.quality_report(raw, staging.stage_orders(raw, rows_distinct=True))
+    return Warehouse.for_mode(spark, trip_layers.TRIP_MODE).replace(report, "quality_report")
 
 
 def check_negative_distance(spark: SparkSession, source_dir: str) -> DataFrame:

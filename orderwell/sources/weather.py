@@ -18,8 +18,14 @@ def read_weather_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_weather_json(spark: SparkSession, path: str) -> DataFrame:
-    """Weather documents landed as JSON files, one document per file."""
-    return spark.read.schema(WEATHER_DOCUMENT_SCHEMA).option("multiLine", True).json(path)
+    """Weather documents landed as JSON files, one document per file.
+
+    Responses as served do not say when they were fetched; they take the time
+    their file was written.
+    """
+    docs = spark.read.schema(WEATHER_DOCUMENT_SCHEMA).option("multiLine", True).json(path)
+    written = F.col("_metadata.file_modification_time").cast(docs.schema["fetched_at"].dataType)
+    return docs.select(*[F.coalesce(c, written).alias(c) if c == "fetched_at" else c for c in docs.columns])
 
 
 def scan_weather_documents(docs: DataFrame) -> DataFrame:

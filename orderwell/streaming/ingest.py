@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from orderwell.operators import conform, ranking
+from orderwell.operators import conform
 from orderwell.schemas import RAW_ORDER_COLUMNS
 from orderwell.sources.trips import read_trip_file
 
@@ -30,11 +30,14 @@ BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
-# Order ids are batch_id * 2^36 + a dense rank inside the batch, unique across batches.
-BATCH_ID_SHIFT = 36
+# Order ids are batch_id * 2^50 + the row's place in its batch: unique across batches
+# without a shuffle, for up to 2^17 tasks a batch and 2^13 batches with new files.
+BATCH_ID_SHIFT = 50
+# Landed files that one batch takes at most.
+FILES_PER_BATCH = 256
 
 
-def landed_files(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def landed_files(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream of newly landed Parquet file paths under ``landing_dir`` (any depth)."""
     return (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
             .option("pathGlobFilter", "*.parquet")
@@ -59,10 +62,8 @@ def conform_landed(spark: SparkSession, paths: list[str], batch_id: int) -> Data
     trips = frames[0]
     for f in frames[1:]:
         trips = trips.unionByName(f)
-    keyed = ranking.assign_surrogate_key(trips, "_batch_rank")
-    orders = conform.trips_to_orders(
-        keyed.withColumn("_batch_rank", F.col("_batch_rank") + F.lit(batch_id << BATCH_ID_SHIFT)),
-        id_col="_batch_rank")
+    place = F.monotonically_increasing_id() + F.lit(batch_id << BATCH_ID_SHIFT)
+    orders = conform.trips_to_orders(trips.withColumn("_batch_place", place), id_col="_batch_place")
     return orders.select(*RAW_ORDER_COLUMNS)
 
 
@@ -78,7 +79,7 @@ def ingest_batch(spark: SparkSession, table_dir: str):
 
 
 def start_trip_ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                      available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                      available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Start the landing stream; with ``available_now`` it stops once all landed files are in."""
     writer = (landed_files(spark, landing_dir, files_per_batch).writeStream
               .foreachBatch(ingest_batch(spark, table_dir))

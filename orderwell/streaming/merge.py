@@ -25,16 +25,14 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
        .partitionBy(partition_col).parquet(path))
 
 
-def touched_values(df: DataFrame, col: str) -> DataFrame:
-    """Distinct values of ``col`` (the partitions a batch touches)."""
-    return df.select(col).distinct()
-
-
 def read_touched(spark: SparkSession, path: str, touched: DataFrame, col: str) -> DataFrame | None:
     """Stored rows of the touched partitions, or None when the table does not exist yet.
 
-    The semi-join against the small touched set lets Spark prune partitions.
+    The touched partition values, a few months, become a filter on the partition
+    column, so only their files are listed and read.
     """
     if not table_exists(spark, path):
         return None
-    return spark.read.parquet(path).join(F.broadcast(touched), col, "left_semi")
+    values = [r[0] for r in touched.select(col).distinct().collect()]
+    chosen = F.col(col).isin([v for v in values if v is not None])
+    return spark.read.parquet(path).where(chosen | F.col(col).isNull() if None in values else chosen)

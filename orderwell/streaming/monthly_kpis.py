@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderwell.functions.money import rounded_mean, rounded_units, to_units
 from orderwell.operators.conform import trips_to_orders
 from orderwell.operators.staging import stage_orders
-from orderwell.streaming.ingest import landed_files, source_of
+from orderwell.streaming.ingest import FILES_PER_BATCH, landed_files, source_of
 from orderwell.streaming.merge import read_touched, replace_partitions
 from orderwell.sources.trips import read_trip_file
 
@@ -82,7 +82,7 @@ def kpi_batch(spark: SparkSession, state_dir: str):
 
 
 def start_monthly_kpis(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
-                       available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                       available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     writer = (landed_files(spark, landing_dir, files_per_batch).writeStream
               .foreachBatch(kpi_batch(spark, state_dir))
               .option("checkpointLocation", checkpoint_dir))

@@ -25,6 +25,8 @@ def test_nulls_hit_distinct_positions_including_copies(spark):
     assert out.count() == 600
     assert out.where(F.col("net_revenue").isNull()).count() == 120
     assert out.where(F.col("net_revenue").isNotNull()).exceptAll(df).count() == 0
+    blanks = out.groupBy("order_id").agg(F.count_if(F.col("net_revenue").isNull()).alias("n"))
+    assert blanks.where("n = 1").count() > 60  # most blanks leave the other copy alone
 
 
 def test_guard_and_invalid(spark):

@@ -37,3 +37,15 @@ def test_only_touched_months_are_rewritten(spark, data_dir, tmp_path):
     # late rows of the second file reach an earlier month
     late = feb.where(F.trunc("tpep_pickup_datetime", "month") < F.lit("2023-02-01").cast("date"))
     assert late.count() > 0
+
+
+def test_corrected_file_replaces_its_old_months(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    jan, feb = (read_trip_file(spark, table_path(folder, t), t) for t in ("trips_2023_01", "trips_2023_02"))
+    inside = feb.where("tpep_pickup_datetime >= '2023-02-01' and tpep_pickup_datetime < '2023-03-01'")
+    changed, direct = str(tmp_path / "changed"), str(tmp_path / "direct")
+    for trips, source in ((jan, "jan"), (feb, "feb"), (inside, "feb")):
+        land_trip_file(spark, trips, source, changed)
+    for trips, source in ((jan, "jan"), (inside, "feb")):
+        land_trip_file(spark, trips, source, direct)
+    assert sorted(map(tuple, read_kpis(spark, changed).collect())) == sorted(map(tuple, read_kpis(spark, direct).collect()))

@@ -58,3 +58,17 @@ def test_sample_and_keys_do_not_depend_on_file_layout(spark, data_dir, tmp_path)
     assert a.count() == 300 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     ka, kb = assign_surrogate_key(one), assign_surrogate_key(five)
     assert ka.exceptAll(kb).count() == 0 and kb.exceptAll(ka).count() == 0
+
+
+def test_equal_rows_are_drawn_one_by_one(spark):
+    # 30 % of the rows are identical; a fair sample holds about that share of them
+    df = spark.createDataFrame([(i,) for i in range(1400)] + [(-1,)] * 600, "a int")
+    for seed in range(4):
+        hits = sample_cap(df, 400, seed=seed).where("a = -1").count()
+        assert 80 <= hits <= 160
+
+
+def test_order_does_not_depend_on_the_chunk_of_copies(spark):
+    df = _rows(spark, n=100, copies=200)
+    plain, chunked = hash_rank(df, 3, "r"), hash_rank(df, 3, "r", expand_chunk=7)
+    assert plain.exceptAll(chunked).count() == 0 and chunked.count() == df.count()

@@ -78,3 +78,24 @@ def test_newest_fetch_wins_even_when_null(spark):
                          (new, (["2022-12-31"], [None], [3.0], [0.5]))])
     out = {r.pickup_date: tuple(r)[1:] for r in dim_weather_daily(scan_weather_documents(docs)).collect()}
     assert out == {dt.date(2022, 12, 30): (1.0, 1.0, 0.0), dt.date(2022, 12, 31): (None, 3.0, 0.5)}
+
+
+def test_served_weather_response_without_fetch_time(spark, tmp_path):
+    from orderwell.operators.dimensions import dim_weather_daily
+    from orderwell.plans import inputs
+    folder = tmp_path / "weather_documents"
+    folder.mkdir()
+    # a made-up response in the form the service gives
+    (folder / "a.json").write_text(
+        '{"latitude": 40.7, "daily": {"time": ["2023-01-01", "2023-01-02"], "temperature_2m_mean": [1.5, 2.5],'
+        ' "precipitation_sum": [0.0, 3.0], "snowfall_sum": [null, 0.7]}}')
+    days = dim_weather_daily(inputs.weather_days(spark, str(tmp_path))).orderBy("pickup_date").collect()
+    assert [(d.temp_c_mean, d.precip_mm, d.snow_mm) for d in days] == [(1.5, 0.0, None), (2.5, 3.0, 0.7)]
+
+
+def test_report_with_repeated_order_id(spark):
+    from orderwell.operators.quality import quality_report
+    raw = spark.createDataFrame([(1, 1.0), (1, 2.0), (2, 3.0)], "order_id long, net_revenue double")
+    stg = spark.createDataFrame([(1.0, 1.0, None)], "net_revenue double, trip_distance double, order_date date")
+    found = {r.test: r.value for r in quality_report(raw, stg).collect()}
+    assert found["raw_order_duplicates"] == 1 and found["null_order_date_after_cleaning"] == 1
