@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ from orderwell.operators import (
 from orderwell.plans import inputs
 from orderwell.plans.sql_text import RETAIL_CTES, TRIP_CTES
 from orderwell.schemas import WEATHER_DAILY_SCHEMA, WEATHER_IMPACT_SCHEMA
-from orderwell.sources.report import publish_report
-from orderwell.sources.tables import Warehouse
+from orderwell.sources.report import load_report, publish_report
+from orderwell.sources.tables import Warehouse, warehouse_root
 from orderwell.sources.trips import DEFAULT_TRIP_TABLES, read_trip_file, trip_paths
 
 log = logging.getLogger(__name__)
@@ -214,6 +215,21 @@ def build_with_fallback(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame([(result.dataset_key, weather_ok)], schema)
 
 
+def load_current_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What a dashboard loads after a trip build and a later retail build.
+
+    Both publish to one place; each dataset of the bundle found there is returned
+    with its row count and the source it came from.
+    """
+    trip_build(spark, source_dir)
+    retail_build(spark, source_dir)
+    bundle = load_report(spark, f"{warehouse_root(spark)}/report")
+    key = bundle["dataset_key"].first()["dataset_key"]
+    rows = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), F.lit(key).alias("dataset_key"), "rows")
+            for name, df in bundle.items()]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def publish_trip_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the trip build and return each published dataset with its row count."""
     return trip_build(spark, source_dir).report

@@ -7,7 +7,7 @@ different), so distinct orders are counted with distinct aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderwell.functions.money import round_cents_half_even
@@ -248,3 +248,28 @@ SELECT order_id, quantity, gross_revenue, net AS net_revenue, CAST(eg AS DOUBLE)
 FROM e
 WHERE abs(CAST(gross_revenue AS DECIMAL(20,6)) - eg) > 0.005 OR net IS NULL
    OR abs(CAST(net AS DECIMAL(20,6)) - en) > 0.005"""
+
+
+def customer_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month of first order, the customers who order again in each later month."""
+    orders = inputs.retail_orders(spark, source_dir).where("customer_id is not null and order_date is not null")
+    # one row per customer and month, however many orders a customer places
+    active = orders.select("customer_id", F.trunc("order_date", "month").alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    age = ((F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")).cast("int")
+    counts = (active.withColumn("cohort_month", first).withColumn("months_since_first", age)
+                    .groupBy("cohort_month", "months_since_first").agg(F.count("*").alias("active_customers")))
+    cohort = F.max(F.when(F.col("months_since_first") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_customers", cohort).withColumn(
+        "retention", F.col("active_customers") / F.col("cohort_customers"))
+
+
+CUSTOMER_RETENTION_COHORTS_SQL = """WITH o AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS m FROM retail_orders
+  WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+f AS (SELECT customer_id, min(m) AS c FROM o GROUP BY 1),
+s AS (SELECT c, count(*) AS n FROM f GROUP BY 1)
+SELECT c AS cohort_month, CAST(date_diff('month', c, m) AS INT) AS months_since_first, count(*) AS active_customers,
+       n AS cohort_customers, count(*) / n AS retention
+FROM o JOIN f USING (customer_id) JOIN s USING (c) GROUP BY c, m, n"""

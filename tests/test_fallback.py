@@ -29,3 +29,10 @@ def test_trips_without_weather_still_build_from_trips(spark, data_dir, tmp_path)
     assert (row.dataset_key, row.weather_loaded) == ("nyc_taxi_weather", False)
     wh = Warehouse.for_mode(spark, "trips")
     assert wh.read("mart_weather_impact").count() == 0 and wh.read("mart_kpis").count() > 0
+
+
+def test_latest_build_owns_the_report(spark, data_dir):
+    from orderwell.plans.builds import load_current_report
+    found = {r.dataset: r for r in load_current_report(spark, f"{data_dir}/sf0.001").collect()}
+    assert {r.dataset_key for r in found.values()} == {"synthetic_fallback"}
+    assert found["weather_impact"].rows == 0 and found["tests"].rows == 4

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from orderwell.plans import builds, diagnostics, incremental, retail_jobs, trip_layers, trip_marts, weather_jobs
+from orderwell.plans import builds, demand_jobs, diagnostics, incremental, retail_jobs, trip_layers, trip_marts, weather_jobs
 
 JOBS = {
     "scan_monthly_trip_files": (trip_layers.scan_monthly_trip_files, trip_layers.SCAN_MONTHLY_TRIP_FILES_SQL),
@@ -24,6 +24,9 @@ JOBS = {
     "revenue_hierarchy_channel_zone": (trip_marts.revenue_hierarchy_channel_zone,
                                        trip_marts.REVENUE_HIERARCHY_CHANNEL_ZONE_SQL),
     "monthly_metric_series": (trip_marts.monthly_metric_series, trip_marts.MONTHLY_METRIC_SERIES_SQL),
+    "peak_trips_in_progress": (demand_jobs.peak_trips_in_progress, demand_jobs.PEAK_TRIPS_IN_PROGRESS_SQL),
+    "zone_weather_sensitivity": (demand_jobs.zone_weather_sensitivity, demand_jobs.ZONE_WEATHER_SENSITIVITY_SQL),
+    "customer_retention_cohorts": (retail_jobs.customer_retention_cohorts, retail_jobs.CUSTOMER_RETENTION_COHORTS_SQL),
     "trip_quality_report": (trip_marts.trip_quality_report, trip_marts.TRIP_QUALITY_REPORT_SQL),
     "check_negative_distance": (trip_marts.check_negative_distance, trip_marts.CHECK_NEGATIVE_DISTANCE_SQL),
     "report_summary": (trip_marts.report_summary, trip_marts.REPORT_SUMMARY_SQL),
