@@ -33,11 +33,12 @@ MAX_TRUSTED = 50_000
 
 def ngrams(tokens: Column, order: int = ORDER) -> Column:
     """Hashes of all runs of 1 to ``order`` neighbouring words, without their bucket cut."""
-    runs = [F.transform(tokens, lambda w: F.xxhash64(w))] + [
-        F.transform(F.slice(tokens, 1, F.greatest(F.size(tokens) - n + 1, F.lit(0))),
-                    lambda w, i, n=n: F.xxhash64(w, *[F.get(tokens, i + k) for k in range(1, n)]))
-        for n in range(2, order + 1)]
-    return F.concat(*runs) if order > 1 else runs[0]
+    def runs(n: int) -> Column:
+        starts = F.slice(tokens, 1, F.greatest(F.size(tokens) - n + 1, F.lit(0)))
+        return F.transform(starts, lambda w, i: F.xxhash64(w, *[F.get(tokens, i + k) for k in range(1, n)]))
+
+    single = F.transform(tokens, lambda w: F.xxhash64(w))
+    return F.concat(single, *map(runs, range(2, order + 1))) if order > 1 else single
 
 
 def bucket_of(ngram: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderwell.llm import bpe, classifier, mixing, personal_data, quality_rules
+from orderwell.llm.text import words
 
 # made-up texts: odd white space, repeated windows, special tokens, no spaces, other scripts
 TEXTS = [None, "", " \n ", "a b c a b c a b c", "a a a a", "x\ny\nx\n \nx", "it's <|endoftext|> here<|endoftext|>",
@@ -52,6 +53,12 @@ def test_statistics_match_brute_force(spark):
             len(repeated))
 
 
+def test_longer_ngrams_add_runs_of_words(spark):
+    rows = table(spark, ["a b a b", "a", None]).select("doc_id", quality_rules.ngrams(words(F.col("text")), 3).alias("n"))
+    found = {r.doc_id: r.n for r in rows.collect()}
+    assert [len(found[i]) for i in range(3)] == [4 + 3 + 2, 1, 0] and len(set(found[0])) == 2 + 2 + 2
+
+
 def test_rules_keep_trusted_language_and_reject_junk(spark):
     draw = random.Random(1)
     clean = [" ".join(draw.choice("the of and to in house river light stone").strip() + draw.choice(
