@@ -1,7 +1,8 @@
 import os
 
 from orderwell.plans import builds
-from orderwell.sources.tables import Warehouse
+from orderwell.sources.report import load_report
+from orderwell.sources.tables import Warehouse, warehouse_root
 
 
 def _copy(spark, src, dst, tables):
@@ -16,7 +17,8 @@ def test_missing_trip_file_falls_back_to_retail(spark, data_dir, tmp_path):
     row = builds.build_with_fallback(spark, landed).first()
     assert (row.dataset_key, row.weather_loaded) == ("synthetic_fallback", False)
     wh = Warehouse.for_mode(spark, "retail")
-    assert wh.read("report/dataset_key").first().dataset_key == "synthetic_fallback"
+    # the report lies beside the warehouses of all modes
+    assert load_report(spark, f"{warehouse_root(spark)}/report")["dataset_key"].first().dataset_key == "synthetic_fallback"
     # no earlier weather survives a run without weather
     assert wh.read("dim_weather_daily").count() == 0 and wh.read("mart_weather_impact").count() == 0
 
