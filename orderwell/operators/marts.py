@@ -221,11 +221,11 @@ def approx_distinct(c: str, lg_k: int = SKETCH_LG_K) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k))
 
 
-def approx_monthly_kpis(fact: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+def approx_monthly_kpis(fact: DataFrame, lg_k: int = SKETCH_LG_K, unique_order_ids: bool = False) -> DataFrame:
     """As :func:`mart_kpis`, with sketch-based distinct counts of orders and
-    customers; sums and means stay exact."""
+    customers; sums and means stay exact. Orders with unique ids are counted."""
     agg = measure_rows(fact).groupBy("order_month").agg(
-        approx_distinct("order_id", lg_k).alias("orders"),
+        (F.sum("_n") if unique_order_ids else approx_distinct("order_id", lg_k)).alias("orders"),
         approx_distinct("customer_id", lg_k).alias("active_customers"),
         *_sums(),
     )
@@ -239,11 +239,13 @@ def approx_monthly_kpis(fact: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     )
 
 
-def approx_segment_orders(fact: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """Sketch-based distinct orders per payment channel and pickup zone."""
-    return (fact.groupBy(F.col("channel").alias("payment_channel"),
-                         F.col("pu_location_id").cast("string").alias("pickup_zone"))
-                .agg(approx_distinct("order_id", lg_k).cast("bigint").alias("approx_orders")))
+def approx_segment_orders(fact: DataFrame, lg_k: int = SKETCH_LG_K, unique_order_ids: bool = False) -> DataFrame:
+    """Sketch-based distinct orders per payment channel and pickup zone; orders
+    with unique ids are counted."""
+    orders = F.sum("_n") if unique_order_ids else approx_distinct("order_id", lg_k)
+    return (measure_rows(fact).groupBy(F.col("channel").alias("payment_channel"),
+                                       F.col("pu_location_id").cast("string").alias("pickup_zone"))
+                              .agg(orders.cast("bigint").alias("approx_orders")))
 
 
 def sort_rows(mart: DataFrame) -> DataFrame:

@@ -6,12 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderwell.functions.codes import payment_channel, vendor_key
 from orderwell.functions.money import to_units
 from orderwell.operators import quality
-from orderwell.operators.joins import dimension_join
 from orderwell.plans import inputs
 from orderwell.plans.sql_text import ALL_TRIPS, CHANNEL, TRIPS, units
-from orderwell.plans.trip_layers import staged_trips_unkeyed
 from orderwell.sources.trips import DEFAULT_TRIP_TABLES, file_month
 
 
@@ -49,19 +48,20 @@ SELECT 'retail', customer_id, count(*) FROM retail_customers GROUP BY 2 HAVING c
 
 def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of the raw customer, raw order, staged order and fact layers of a
-    trip build, counted without materialising the layers."""
-    trips = inputs.trips(spark, source_dir)
-    pairs = quality.trip_dimension_pairs(trips)
-    per_vendor = pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("fact_rows"))
-    staged = staged_trips_unkeyed(trips)
-    fact = dimension_join(staged.select("customer_id"), per_vendor, ["customer_id"], "left")
-    return (pairs.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit("raw_customers").alias("layer"), "rows")
-            .unionByName(trips.agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-                         .select(F.lit("raw_orders").alias("layer"), "rows"))
-            .unionByName(staged.agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-                         .select(F.lit("stg_orders").alias("layer"), "rows"))
-            .unionByName(fact.agg(F.coalesce(F.sum(F.coalesce("fact_rows", F.lit(1))), F.lit(0)).cast("bigint")
-                                  .alias("rows")).select(F.lit("fct_orders").alias("layer"), "rows")))
+    trip build, counted in one pass without materialising the layers.
+
+    A customer row is a pair of vendor and segment, and a staged trip has one
+    fact row per segment of its vendor.
+    """
+    pairs = inputs.trips(spark, source_dir).groupBy(
+        vendor_key("VendorID").alias("customer_id"), payment_channel("payment_type").alias("segment")).agg(
+        F.count(F.lit(1)).alias("trips"), F.count("tpep_pickup_datetime").alias("staged"))
+    vendors = pairs.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("segments"), F.sum("trips").alias("trips"), F.sum("staged").alias("staged"))
+    rows = lambda total, layer: F.coalesce(F.sum(total), F.lit(0)).cast("bigint").alias(layer)
+    totals = vendors.agg(rows("segments", "raw_customers"), rows("trips", "raw_orders"), rows("staged", "stg_orders"),
+                         rows(F.col("staged") * F.col("segments"), "fct_orders"))
+    return totals.unpivot([], totals.columns, "layer", "rows")
 
 
 LAYER_ROW_COUNTS_SQL = f"""WITH trips AS ({ALL_TRIPS}),

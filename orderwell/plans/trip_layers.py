@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwell.operators import conform, defects, facts, ranking, staging
+from orderwell.operators import conform, defects, facts, marts, ranking, staging
+from orderwell.operators.joins import dimension_join
 from orderwell.plans import inputs
 from orderwell.plans.sql_text import ALL_TRIPS, CHANNEL
 from orderwell.schemas import TRIP_SCHEMA
@@ -162,15 +163,30 @@ def staged_trips_unkeyed(trips: DataFrame) -> DataFrame:
     return staging.stage_orders(conform.trips_to_orders(trips, id_col=None), rows_distinct=True)
 
 
-def weighted_trip_fact(trips: DataFrame) -> DataFrame:
-    """Staged trips with ``fact_rows``: the number of segments of the trip's vendor."""
-    return facts.weighted_fact(staged_trips_unkeyed(trips), conform.trips_to_customers(trips))
+def trip_cube(trips: DataFrame) -> DataFrame:
+    """All trips summed per day, vendor, channel and pickup zone, each counted once.
+
+    Trips without a pickup time are summed under a NULL day: they are not
+    staged, but their payment types belong to the vendor's segments.
+    """
+    orders = staging.repair_orders(conform.trips_to_orders(trips, id_col=None))
+    return marts.order_cube(orders.withColumn("order_month", F.trunc("order_date", "month")))
 
 
-def matched_trip_fact(trips: DataFrame) -> DataFrame:
-    """Staged trips as the segment-matched fact: each trip weighs 1."""
-    return facts.weighted_fact(staged_trips_unkeyed(trips), conform.trips_to_customers(trips),
-                               match_segment=True)
+def weighted_trip_cube(trips: DataFrame) -> DataFrame:
+    """The trip fact as an order cube, from one pass over the trips.
+
+    The fact repeats a trip once per payment segment of its vendor, so sums are
+    multiplied by that number. Both the sums and the vendors' segments come from
+    the same small table, which is stored once.
+    """
+    cube = trip_cube(trips).checkpoint()
+    segments = (cube.select("customer_id", "channel").distinct()
+                    .groupBy("customer_id").agg(F.count(F.lit(1)).alias("segments")))
+    staged = dimension_join(cube.where(F.col("order_date").isNotNull()), segments, ["customer_id"])
+    # staged orders are counted once, whatever their number of fact rows
+    repeated = [m for m in marts.MEASURES if m != "_n"]
+    return staged.withColumns({m: F.col(m) * F.col("segments") for m in repeated}).drop("segments")
 
 
 def staged_trips_with_hour(trips: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Trip-mode marts and report analytics, each as a job of (spark, source_dir).
 
-Marts read the weighted trip fact: one row per staged trip carrying the
-number of fact rows it stands for (one per payment segment of its vendor), so
-the fan-out of the vendor dimension is applied as a weight instead of by
-multiplying rows.
+Marts read the trips once, into a cube of sums per day, vendor, channel and
+zone. The fan-out of the vendor dimension (a trip repeats once per payment
+segment of its vendor) is applied to the sums instead of by multiplying rows.
 """
 
 from __future__ import annotations
@@ -19,13 +18,13 @@ from orderwell.plans.sql_text import (
     DIM_WEATHER, TRIP_CTES, exact_mean, round_mean, round_sum, units,
 )
 from orderwell.plans.trip_layers import (
-    TRIP_MODE, matched_trip_fact, staged_trips_unkeyed, staged_trips_with_hour, weighted_trip_fact,
+    TRIP_MODE, staged_trips_unkeyed, staged_trips_with_hour, trip_cube, weighted_trip_cube,
 )
 from orderwell.sources.tables import Warehouse
 
 
 def _kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.mart_kpis(weighted_trip_fact(inputs.trips(spark, source_dir)), unique_order_ids=True)
+    return marts.mart_kpis(weighted_trip_cube(inputs.trips(spark, source_dir)), unique_order_ids=True)
 
 
 def trip_monthly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -45,8 +44,12 @@ FROM f GROUP BY 1"""
 
 
 def trip_monthly_kpis_matched_segment(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly KPIs over the segment-matched fact: each trip counts once."""
-    return marts.mart_kpis(matched_trip_fact(inputs.trips(spark, source_dir)), unique_order_ids=True)
+    """Monthly KPIs over the segment-matched fact: each trip counts once.
+
+    Every trip has exactly one match, so the join would change nothing.
+    """
+    cube = trip_cube(inputs.trips(spark, source_dir)).where(F.col("order_date").isNotNull())
+    return marts.mart_kpis(cube, unique_order_ids=True)
 
 
 MONTHLY_KPIS_ONE_ROW_PER_TRIP_SQL = f"""{TRIP_CTES}
@@ -60,7 +63,7 @@ FROM st GROUP BY 1"""
 
 
 def _segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.mart_segment_performance(weighted_trip_fact(inputs.trips(spark, source_dir)),
+    return marts.mart_segment_performance(weighted_trip_cube(inputs.trips(spark, source_dir)),
                                           unique_order_ids=True)
 
 
@@ -97,7 +100,7 @@ def _weather(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _weather_impact(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact = weighted_trip_fact(inputs.trips(spark, source_dir))
+    fact = weighted_trip_cube(inputs.trips(spark, source_dir))
     return marts.mart_weather_impact(fact, _weather(spark, source_dir))
 
 
@@ -135,19 +138,16 @@ FROM st GROUP BY 1"""
 
 
 def approx_monthly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly trip KPIs with sketch-based distinct counts of orders and vendors.
+    """Monthly trip KPIs with a sketch-based distinct count of vendors.
 
-    Each staged trip is its own order; it gets a unique (not dense) id, which
-    needs no shuffle.
+    Each staged trip is its own order, so orders are counted exactly.
     """
-    fact = weighted_trip_fact(inputs.trips(spark, source_dir))
-    return marts.approx_monthly_kpis(fact.withColumn("order_id", F.monotonically_increasing_id()))
+    return marts.approx_monthly_kpis(weighted_trip_cube(inputs.trips(spark, source_dir)), unique_order_ids=True)
 
 
 def approx_segment_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sketch-based distinct staged trips per payment channel and pickup zone."""
-    fact = weighted_trip_fact(inputs.trips(spark, source_dir))
-    return marts.approx_segment_orders(fact.withColumn("order_id", F.monotonically_increasing_id()))
+    """Staged trips per payment channel and pickup zone; each trip is its own order."""
+    return marts.approx_segment_orders(staged_trips_unkeyed(inputs.trips(spark, source_dir)), unique_order_ids=True)
 
 
 def revenue_change(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -191,7 +191,7 @@ def monthly_metric_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Both marts read one order cube, so the trips are aggregated once.
     """
-    cube = marts.order_cube(weighted_trip_fact(inputs.trips(spark, source_dir)))
+    cube = weighted_trip_cube(inputs.trips(spark, source_dir))
     kpis = marts.mart_kpis(cube, unique_order_ids=True)
     return analytics.metric_series(kpis, marts.mart_weather_impact(cube, _weather(spark, source_dir)))
 
@@ -217,7 +217,7 @@ def check_negative_distance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline figures of the trip build: fact records, failed checks, revenue change."""
-    cube = marts.order_cube(weighted_trip_fact(inputs.trips(spark, source_dir)))
+    cube = weighted_trip_cube(inputs.trips(spark, source_dir))
     fact_count = cube.agg(F.sum("_w").alias("fact_records"))
     change = analytics.revenue_change(marts.mart_kpis(cube, unique_order_ids=True))
     report = trip_quality_report(spark, source_dir)

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from orderwell.operators import marts
-from orderwell.plans import inputs, retail_jobs, trip_layers
+from orderwell.plans import diagnostics, inputs, retail_jobs, trip_layers
 
 
 def _plan(df) -> str:
@@ -18,15 +18,24 @@ def folder(data_dir):
     return os.path.join(data_dir, "sf0.001")
 
 
-def test_trip_mart_plan(spark, folder):
+def test_trip_marts_read_each_file_once(spark, folder):
     trips = inputs.trips(spark, folder)
-    mart = marts.mart_kpis(trip_layers.weighted_trip_fact(trips), unique_order_ids=True)
-    plan = _plan(mart)
+    plan = _plan(trip_layers.trip_cube(trips))
+    assert plan.count("FileScan parquet") == 2  # one per monthly file
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    assert "BroadcastHashJoin" in plan
-    assert "IsNotNull(tpep_pickup_datetime)" in plan
-    # only the columns the mart needs are read
+    # only the columns the marts need are read
     assert "tip_amount" not in plan and "store_and_fwd_flag" not in plan
+    # everything after it, the size check of the join included, reads the stored cube
+    mart = _plan(marts.mart_kpis(trip_layers.weighted_trip_cube(trips), unique_order_ids=True))
+    assert "FileScan" not in mart and "BroadcastHashJoin" in mart
+
+
+def test_staged_trips_push_their_filter_down(spark, folder):
+    assert "IsNotNull(tpep_pickup_datetime)" in _plan(trip_layers.staged_trips_unkeyed(inputs.trips(spark, folder)))
+
+
+def test_layer_counts_read_each_file_once(spark, folder):
+    assert _plan(diagnostics.layer_row_counts(spark, folder)).count("FileScan parquet") == 2
 
 
 def test_retail_staging_plan(spark, folder):
@@ -40,7 +49,7 @@ def test_weather_join_is_calendar_sized(spark, folder):
     trips = inputs.trips(spark, folder)
     weather = inputs.weather_days(spark, folder)
     from orderwell.operators.dimensions import dim_weather_daily
-    plan = _plan(marts.mart_weather_impact(trip_layers.weighted_trip_fact(trips), dim_weather_daily(weather)))
+    plan = _plan(marts.mart_weather_impact(trip_layers.weighted_trip_cube(trips), dim_weather_daily(weather)))
     # the fact is aggregated per day before the weather join
     join_at = plan.find("BroadcastHashJoin")
     assert join_at >= 0 and "HashAggregate" in plan[join_at:]
