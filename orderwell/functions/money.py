@@ -34,8 +34,8 @@ def units_to_double(c: Column | str) -> Column:
     return c.cast("double") / F.lit(float(UNITS))
 
 
-def _half_up_quotient(num: str, den: str) -> str:
-    # |num| / den rounded half away from zero, in integer arithmetic, signed.
+def half_up_quotient(num: str, den: str) -> str:
+    """SQL text of num / den, rounded half away from zero in integer arithmetic."""
     return (
         f"(CASE WHEN {num} < 0 THEN -1 ELSE 1 END) * "
         f"((2 * abs({num}) + ({den})) div (2 * ({den})))"
@@ -48,7 +48,7 @@ def rounded_units(sum_col: str, places: int) -> Column:
     Returns a double; NULL stays NULL.
     """
     step = 10 ** (UNIT_DIGITS - places)
-    expr = _half_up_quotient(sum_col, str(step))
+    expr = half_up_quotient(sum_col, str(step))
     return (F.expr(expr).cast("double") / F.lit(float(10 ** places))).alias(sum_col)
 
 
@@ -61,7 +61,7 @@ def rounded_mean(sum_col: str, count_col: str, places: int) -> Column:
     den = f"CAST({count_col} AS BIGINT) * {step}"
     expr = (
         f"CASE WHEN {count_col} IS NULL OR {count_col} = 0 OR {sum_col} IS NULL THEN NULL "
-        f"ELSE {_half_up_quotient(sum_col, den)} END"
+        f"ELSE {half_up_quotient(sum_col, den)} END"
     )
     return F.expr(expr).cast("double") / F.lit(float(10 ** places))
 

@@ -3,7 +3,7 @@ sensitivity, all as DataFrames computed on the cluster."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Floor of the first month's revenue in the percent-change denominator.
@@ -75,6 +75,11 @@ def metric_series(kpis: DataFrame, weather_impact: DataFrame) -> DataFrame:
     return long_k.unionByName(long_w)
 
 
+def percent_text(name: str) -> Column:
+    """A percentage with one decimal and a percent sign; NULL stays NULL."""
+    return F.when(F.col(name).isNotNull(), F.concat(F.format_string("%.1f", F.col(name)), F.lit("%")))
+
+
 def report_summary(dataset_key: str, fact_count: DataFrame | None, report: DataFrame,
                    change: DataFrame) -> DataFrame:
     """Headline figures: fact records (0 if the fact is absent), failed checks,
@@ -104,14 +109,12 @@ def report_summary(dataset_key: str, fact_count: DataFrame | None, report: DataF
         value("failed_checks").cast("bigint").alias("failed_checks"),
         value("revenue_change_pct").alias("revenue_change_pct"),
     )
-    text = F.when(F.col("revenue_change_pct").isNotNull(),
-                  F.concat(F.format_string("%.1f", F.col("revenue_change_pct")), F.lit("%")))
     return row.select(
         F.lit(dataset_key).alias("dataset_key"),
         "fact_records",
         "failed_checks",
         "revenue_change_pct",
-        text.alias("revenue_change_text"),
+        percent_text("revenue_change_pct").alias("revenue_change_text"),
     )
 
 
@@ -139,34 +142,60 @@ def weather_correlation(daily: DataFrame) -> DataFrame:
     )
 
 
-def weather_regression(daily: DataFrame, rel_tol: float = 1e-12) -> DataFrame:
-    """Least-squares fit rides ~ intercept + precip_coef x precip + temp_coef x temp
-    across days with both measures, with r squared.
+def plane_fit(rows: DataFrame, y: str, x1: str, x2: str, *by: str, rel_tol: float = 1e-12) -> DataFrame:
+    """Least-squares fit y ~ intercept + coef1 x x1 + coef2 x x2, one row per group of ``by``.
 
     Solved from centred second moments (one aggregation, two-by-two system).
-    NULL when fewer than three days or the fit is not unique.
+    Also returns the number of rows, the mean of y and r squared. Coefficients
+    are NULL with fewer than three rows or when the fit is not unique.
     """
-    d = daily.where(F.col("temp_c_mean").isNotNull() & F.col("precip_mm").isNotNull()).select(
-        F.col("rides").cast("double").alias("y"),
-        F.col("precip_mm").alias("x1"), F.col("temp_c_mean").alias("x2"))
-    m = d.agg(
+    m = rows.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
-        F.avg("y").alias("my"), F.avg("x1").alias("m1"), F.avg("x2").alias("m2"),
-        F.covar_pop("x1", "x1").alias("s11"), F.covar_pop("x2", "x2").alias("s22"),
-        F.covar_pop("x1", "x2").alias("s12"), F.covar_pop("x1", "y").alias("s1y"),
-        F.covar_pop("x2", "y").alias("s2y"), F.covar_pop("y", "y").alias("syy"),
+        F.avg(y).alias("mean"), F.avg(x1).alias("m1"), F.avg(x2).alias("m2"),
+        F.covar_pop(x1, x1).alias("s11"), F.covar_pop(x2, x2).alias("s22"),
+        F.covar_pop(x1, x2).alias("s12"), F.covar_pop(x1, y).alias("s1y"),
+        F.covar_pop(x2, y).alias("s2y"), F.covar_pop(y, y).alias("syy"),
     )
     det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
     unique = (F.col("n") >= 3) & (det > F.lit(rel_tol) * F.col("s11") * F.col("s22")) & (F.col("s11") > 0) & (F.col("s22") > 0)
     b1 = (F.col("s1y") * F.col("s22") - F.col("s2y") * F.col("s12")) / det
     b2 = (F.col("s2y") * F.col("s11") - F.col("s1y") * F.col("s12")) / det
-    fitted = m.select("n", "my", "m1", "m2", "syy", "s1y", "s2y",
-                      F.when(unique, b1).alias("b1"), F.when(unique, b2).alias("b2"))
-    rss = F.col("syy") - F.col("b1") * F.col("s1y") - F.col("b2") * F.col("s2y")
+    fitted = m.withColumns({"coef1": F.when(unique, b1), "coef2": F.when(unique, b2)})
+    rss = F.col("syy") - F.col("coef1") * F.col("s1y") - F.col("coef2") * F.col("s2y")
     return fitted.select(
-        F.col("n").cast("bigint").alias("days"),
-        (F.col("my") - F.col("b1") * F.col("m1") - F.col("b2") * F.col("m2")).alias("intercept"),
-        F.col("b1").alias("precip_coef"),
-        F.col("b2").alias("temp_coef"),
+        *by, F.col("n").cast("bigint").alias("n"), "mean",
+        (F.col("mean") - F.col("coef1") * F.col("m1") - F.col("coef2") * F.col("m2")).alias("intercept"),
+        "coef1", "coef2",
         F.when(F.col("syy") > 0, 1.0 - rss / F.col("syy")).alias("r_squared"),
     )
+
+
+def weather_regression(daily: DataFrame) -> DataFrame:
+    """Least-squares fit rides ~ intercept + precip_coef x precip + temp_coef x temp
+    across days with both measures, with r squared (see :func:`plane_fit`)."""
+    days = daily.where(F.col("temp_c_mean").isNotNull() & F.col("precip_mm").isNotNull()).withColumn(
+        "rides", F.col("rides").cast("double"))
+    return plane_fit(days, "rides", "precip_mm", "temp_c_mean").select(
+        F.col("n").alias("days"), "intercept", F.col("coef1").alias("precip_coef"), F.col("coef2").alias("temp_coef"),
+        "r_squared")
+
+
+def revenue_concentration(totals: DataFrame) -> DataFrame:
+    """Rank customers by revenue, with the share that they and all above hold.
+
+    ``totals`` has customer_id and revenue (in whole cents), one row per customer.
+    Customers are sorted in ranges of revenue, one task each. A range starts from
+    the counts and sums of those before it, so no task sorts all customers.
+    """
+    order = [F.desc("cents"), F.asc("customer_id")]
+    ranges = (totals.withColumn("cents", F.rint(F.col("revenue") * 100).cast("bigint"))
+              .repartitionByRange(*order).withColumn("range", F.spark_partition_id()).checkpoint())
+    # one row per range
+    above = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy("range").agg(F.count("*").alias("n"), F.sum("cents").alias("held")).select(
+        "range", F.coalesce(F.sum("n").over(above), F.lit(0)).alias("ranked"),
+        F.coalesce(F.sum("held").over(above), F.lit(0)).alias("held"), F.sum("held").over(Window.partitionBy()).alias("total"))
+    within = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranges.join(F.broadcast(starts), "range").select(
+        "customer_id", "revenue", (F.col("ranked") + F.row_number().over(within)).alias("revenue_rank"),
+        F.when(F.col("total") != 0, (F.col("held") + F.sum("cents").over(within)) / F.col("total")).alias("cumulative_share"))

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwell.functions.codes import payment_channel, vendor_key
-from orderwell.functions.money import clean_double
+from orderwell.functions.money import clean_double, to_units, units_to_double
+from orderwell.functions.repairs import net_from_gross
+from orderwell.operators.staging import repair_orders
 
 # Names of the four checks of a build, in report order.
 DUPLICATE_KEYS = "raw_order_duplicates"
@@ -88,6 +90,34 @@ def layer_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def staging_impact(raw: DataFrame) -> DataFrame:
+    """Rows that each cleaning step of staging touches, and the revenue it adds or removes.
+
+    Steps follow each other as in staging, and a row may count under several. Raw
+    rows less the undated and the collapsed ones are the staged rows, and raw
+    revenue plus all effects is the staged revenue.
+    """
+    dated = F.col("order_date").isNotNull()
+    net = to_units("net_revenue")
+    imputed = dated & net.isNull()
+    derived = to_units(net_from_gross("gross_revenue", "discount_rate"))
+    alone = raw.agg(
+        _effect("undated_dropped", F.count_if(~dated), -F.sum(F.when(~dated, net))),
+        _effect("quantity_raised", F.count_if(dated & (F.col("quantity") < 1)), F.lit(0)),
+        _effect("net_revenue_imputed", F.count_if(imputed), F.sum(F.when(imputed, derived))))
+    repaired = repair_orders(raw.where(dated))
+    equal = repaired.groupBy(*repaired.columns).agg((F.count(F.lit(1)) - 1).alias("surplus")).where("surplus > 0")
+    collapsed = equal.agg(_effect("duplicates_collapsed", F.sum("surplus"), -F.sum(F.col("surplus") * net)))
+    effects = lambda df: df.select(F.inline(F.array(*df.columns)))
+    return effects(alone).unionByName(effects(collapsed))
+
+
+def _effect(repair: str, rows: Column, units: Column) -> Column:
+    zero = F.lit(0).cast("bigint")
+    return F.struct(F.lit(repair).alias("repair"), F.coalesce(rows, zero).alias("rows"),
+                    units_to_double(F.coalesce(units, zero)).alias("revenue_effect")).alias(repair)
+
+
 def raw_trip_exception_counts(trips_with_source: DataFrame, file_months: dict[str, str]) -> DataFrame:
     """Per trip file: rows and the defects the warehouse repairs.
 

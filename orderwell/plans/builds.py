@@ -27,6 +27,7 @@ from orderwell.schemas import WEATHER_DAILY_SCHEMA, WEATHER_IMPACT_SCHEMA
 from orderwell.sources.report import load_report, publish_report
 from orderwell.sources.tables import Warehouse, warehouse_root
 from orderwell.sources.trips import DEFAULT_TRIP_TABLES, read_trip_file, trip_paths
+from orderwell.sources.weather import scan_weather_documents
 
 log = logging.getLogger(__name__)
 
@@ -121,12 +122,18 @@ def build_warehouse(spark: SparkSession, raw_orders: DataFrame, raw_customers: D
 
 
 def trip_build(spark: SparkSession, source_dir: str, match_segment: bool = False,
-               with_weather: bool = True) -> BuildResult:
-    """Trip warehouse from both monthly files (and weather documents when given)."""
+               with_weather: bool = True, weather: DataFrame | None = None) -> BuildResult:
+    """Trip warehouse from both monthly files and the weather documents.
+
+    ``weather`` holds other documents to use than those of ``source_dir``;
+    without ``with_weather`` none are used.
+    """
     trips = inputs.trips(spark, source_dir)
-    weather = inputs.weather_days(spark, source_dir) if with_weather else None
+    if weather is None and with_weather:
+        weather = inputs.weather_documents(spark, source_dir)
     return build_warehouse(
-        spark, conform.conform_trip_orders(trips), conform.trips_to_customers(trips), weather,
+        spark, conform.conform_trip_orders(trips), conform.trips_to_customers(trips),
+        None if weather is None else scan_weather_documents(weather),
         TRIP_DATASET_KEY, Warehouse.for_mode(spark, TRIP_MODE), raw_ids_unique=True,
         match_segment=match_segment)
 

@@ -155,7 +155,8 @@ def revenue_change(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.revenue_change(_kpis(spark, source_dir))
 
 
-REVENUE_CHANGE_SQL = f"""WITH k AS ({TRIP_MONTHLY_KPIS_SQL}),
+def revenue_change_sql(kpis: str) -> str:
+    return f"""WITH k AS ({kpis}),
 a AS (SELECT min(order_month) AS first_month, max(order_month) AS last_month,
              arg_min(revenue, order_month) AS first_revenue, arg_max(revenue, order_month) AS last_revenue,
              count(*) AS months FROM k)
@@ -166,6 +167,9 @@ SELECT first_month, last_month, first_revenue, last_revenue, months,
 FROM a"""
 
 
+REVENUE_CHANGE_SQL = revenue_change_sql(TRIP_MONTHLY_KPIS_SQL)
+
+
 def revenue_hierarchy_channel_zone(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue tree of the exported top segments: channel, then pickup zone."""
     top = marts.top_segments(_segments(spark, source_dir), 100)

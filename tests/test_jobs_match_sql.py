@@ -6,7 +6,9 @@ import os
 import duckdb
 import pytest
 
-from orderwell.plans import builds, demand_jobs, diagnostics, incremental, retail_jobs, trip_layers, trip_marts, weather_jobs
+from orderwell.plans import (
+    builds, demand_jobs, diagnostics, incremental, reports, retail_jobs, revenue_jobs, trip_layers, trip_marts, weather_jobs,
+)
 
 JOBS = {
     "scan_monthly_trip_files": (trip_layers.scan_monthly_trip_files, trip_layers.SCAN_MONTHLY_TRIP_FILES_SQL),
@@ -27,6 +29,11 @@ JOBS = {
     "peak_trips_in_progress": (demand_jobs.peak_trips_in_progress, demand_jobs.PEAK_TRIPS_IN_PROGRESS_SQL),
     "zone_weather_sensitivity": (demand_jobs.zone_weather_sensitivity, demand_jobs.ZONE_WEATHER_SENSITIVITY_SQL),
     "customer_retention_cohorts": (retail_jobs.customer_retention_cohorts, retail_jobs.CUSTOMER_RETENTION_COHORTS_SQL),
+    "revenue_change_drivers": (revenue_jobs.revenue_change_drivers, revenue_jobs.REVENUE_CHANGE_DRIVERS_SQL),
+    "customer_revenue_concentration": (revenue_jobs.customer_revenue_concentration, revenue_jobs.CUSTOMER_REVENUE_CONCENTRATION_SQL),
+    "staging_impact_report": (revenue_jobs.staging_impact_report, revenue_jobs.STAGING_IMPACT_REPORT_SQL),
+    "report_headlines": (reports.report_headlines, reports.REPORT_HEADLINES_SQL),
+    "reconcile_trip_warehouse": (reports.reconcile_trip_warehouse, reports.RECONCILE_TRIP_WAREHOUSE_SQL),
     "trip_quality_report": (trip_marts.trip_quality_report, trip_marts.TRIP_QUALITY_REPORT_SQL),
     "check_negative_distance": (trip_marts.check_negative_distance, trip_marts.CHECK_NEGATIVE_DISTANCE_SQL),
     "report_summary": (trip_marts.report_summary, trip_marts.REPORT_SUMMARY_SQL),
