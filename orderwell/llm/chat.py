@@ -3,12 +3,13 @@
 Services often log the whole conversation so far with every turn, so one
 conversation appears as a chain of growing snapshots. Each turn gets the hash of
 all turns up to it. A conversation whose last such hash also occurs within a
-longer one is a snapshot of it, and an anti-join drops it before rendering.
+longer one is a snapshot of it, and an anti-join drops it. Only the turns of
+conversations that stay are brought together and rendered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderwell.llm.joins import splittable
@@ -16,19 +17,26 @@ from orderwell.llm.joins import splittable
 START, END = "<|im_start|>", "<|im_end|>"
 
 
+def _hash(*columns: str | Column) -> Column:
+    """A hash that tells null from every value."""
+    return F.xxhash64(*[part for c in columns for part in (F.isnull(c), c)])
+
+
 def prefixes(turns: DataFrame) -> DataFrame:
-    """One row per conversation: its ordered turns and the rolling hash after each.
+    """Every turn with its ``place`` in its conversation and the ``hash`` of all turns up to it.
 
-    A hash covers role and text of a turn and the hash before it. Repeated rows
-    count once. Turns without a number come first, in the order of their text.
+    A turn's own hash covers its place, role and text, and those of a beginning
+    are combined by exclusive or as the turns pass by, so a long conversation is
+    never held as a whole. Repeated rows count once. Turns without a number come
+    first, in the order of their role and text. A turn without a conv_id is a
+    conversation of its own, told from others by ``lone``.
     """
-    logged = turns.select("conv_id", F.struct("turn", "role", "text").alias("said")).distinct()
-    talks = logged.groupBy("conv_id").agg(F.sort_array(F.collect_list("said")).alias("turns"))
-    step = lambda hashes, said: F.array_append(hashes, F.xxhash64(
-        F.coalesce(F.element_at(hashes, -1), F.lit(0).cast("long")), said["role"].isNull(), said["role"],
-        said["text"].isNull(), said["text"]))
-    return talks.select("conv_id", "turns", F.size("turns").alias("n_turns"), F.aggregate(
-        "turns", F.array(F.lit(0).cast("long")), step).alias("hashes"))
+    logged = turns.select("conv_id", "turn", "role", "text").distinct().withColumn(
+        "lone", F.when(F.col("conv_id").isNull(), _hash("turn", "role", "text")))
+    talk = Window.partitionBy("conv_id", "lone")
+    so_far = talk.orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = logged.withColumns({"place": F.row_number().over(so_far), "n_turns": F.count("*").over(talk).cast("int")})
+    return placed.withColumn("hash", F.bit_xor(_hash("place", "role", "text")).over(so_far)).drop("turn")
 
 
 def collapse_snapshots(turns: DataFrame) -> DataFrame:
@@ -36,20 +44,20 @@ def collapse_snapshots(turns: DataFrame) -> DataFrame:
 
     Returns conv_id, n_turns, n_snapshots (conversations that ended with the same
     hash, this one included) and ``chat``. Of equal conversations the one with the
-    smallest conv_id stays. Rows without a conv_id form one conversation. Null
-    roles are rendered as "unknown" and null texts as empty. An empty table gives
-    an empty table.
+    smallest conv_id stays. Each row without a conv_id is a conversation of one
+    turn. Null roles are rendered as "unknown" and null texts as empty. An empty
+    table gives an empty table.
     """
-    talks = prefixes(turns).checkpoint()
-    ends = talks.select("conv_id", "n_turns", F.element_at("hashes", -1).alias("hash"))
+    said = prefixes(turns).checkpoint()
+    ends = said.where("place = n_turns").select("conv_id", "lone", "n_turns", "hash")
     # combined before the shuffle, so a first turn that most conversations share is no burden
-    passed = (talks.select("n_turns", F.posexplode(F.slice("hashes", 2, F.greatest(F.col("n_turns") - 1, F.lit(0))))
-                           .alias("place", "within"))
-                   .groupBy((F.col("place") + 1).alias("long"), "within").count())
-    passed = splittable(passed)
+    passed = splittable(said.where("place < n_turns").groupBy(F.col("place").alias("long"), F.col("hash").alias("within")).count())
     whole = ends.join(passed, (ends["hash"] == passed["within"]) & (ends["n_turns"] == passed["long"]), "left_anti")
-    kept = whole.groupBy("n_turns", "hash").agg(F.min("conv_id").alias("keep_id"), F.count("*").alias("n_snapshots"))
-    line = lambda said: F.concat(F.lit(START), F.coalesce(said["role"], F.lit("unknown")), F.lit("\n"),
-                                 F.coalesce(said["text"], F.lit("")), F.lit(END))
-    return talks.join(kept.select("keep_id", "n_snapshots"), talks["conv_id"].eqNullSafe(kept["keep_id"])).select(
-        "conv_id", "n_turns", "n_snapshots", F.array_join(F.transform("turns", line), "\n").alias("chat"))
+    kept = whole.groupBy("n_turns", "hash").agg(F.min("conv_id").alias("keep_id"), F.min("lone").alias("lone"),
+                                                F.count("*").alias("n_snapshots"))
+    kept = splittable(kept.select("keep_id", F.when(F.col("keep_id").isNull(), F.col("lone")).alias("keep_lone"), "n_snapshots"))
+    line = F.concat(F.lit(START), F.coalesce("role", F.lit("unknown")), F.lit("\n"), F.coalesce("text", F.lit("")), F.lit(END))
+    lines = said.join(kept, said["conv_id"].eqNullSafe(kept["keep_id"]) & said["lone"].eqNullSafe(kept["keep_lone"])).select(
+        "conv_id", "lone", "n_turns", "n_snapshots", F.struct("place", line.alias("line")).alias("line"))
+    return lines.groupBy("conv_id", "lone", "n_turns", "n_snapshots").agg(
+        F.array_join(F.sort_array(F.collect_list("line"))["line"], "\n").alias("chat")).drop("lone")

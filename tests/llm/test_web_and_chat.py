@@ -59,3 +59,9 @@ def test_snapshots_collapse(spark):
     assert {c: (r.n_turns, r.n_snapshots) for c, r in found.items()} == {2: (4, 2), 5: (2, 1), None: (1, 1)}
     assert found[5].chat == "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nOther<|im_end|>"
     assert chat.collapse_snapshots(turns.limit(0)).count() == 0
+
+
+def test_turns_without_a_conversation_stay_apart(spark):
+    rows = [(None, 0, "user", "One"), (None, 1, "user", "Two"), (None, 1, "user", "Two"), (1, 0, "user", "Three")]  # invented turns
+    found = chat.collapse_snapshots(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted((r.chat.split("\n")[1], r.n_turns) for r in found) == [(f"{t}<|im_end|>", 1) for t in ("One", "Three", "Two")]
