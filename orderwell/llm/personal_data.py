@@ -32,8 +32,19 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # user:password@host of a web address
 LOGIN = re.compile(r"://[^\s/@:]+:[^\s/@]+@[A-Za-z0-9.-]+")
-ACCOUNT = re.compile(r"(?:\s?(?:number|no\.?|nr\.?))?\s?[:#=]?\s?([A-Za-z]{0,4}[0-9](?:[ -]?[A-Za-z0-9]){5,33})(?![A-Za-z0-9])",
-                     re.IGNORECASE)
+# What may stand between a cue and its value; Norwegian IBANs begin with "NO", too.
+ANNOUNCED = re.compile(r"(?:\s?(?!no[0-9]{2}(?: ?[0-9]){11}(?![0-9]))(?:number|no\.?|nr\.?))?\s?[:#=]?\s?(?=[A-Za-z0-9])",
+                       re.IGNORECASE)
+# A space or hyphen continues a number only before a group that holds digits.
+ACCOUNT = re.compile(r"[A-Za-z]{0,4}[0-9](?:(?:[ -](?=[A-Za-z]*[0-9]))?[A-Za-z0-9]){5,33}(?![A-Za-z0-9])")
+SSN = re.compile(r"(?!000|666|9)[0-9]{3}([ -]?)(?!00)[0-9]{2}\1(?!0000)[0-9]{4}(?![A-Za-z0-9])")
+IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}(?: ?[A-Za-z0-9]){11,30}")
+# Characters of an IBAN by country.
+IBAN_SIZES = {country: size for size, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 
 
 def luhn(digits: str) -> bool:
@@ -42,6 +53,28 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
 
 
+def iban_end(text: str, start: int) -> int | None:
+    """Where the IBAN at ``start`` ends, if one with valid check digits stands there."""
+    if not (m := IBAN.match(text, start)) or not (size := IBAN_SIZES.get(m[0][:2].upper())):
+        return None
+    places = [i for i in range(start, m.end()) if text[i] != " "][:size]
+    value = "".join(text[i] for i in places)
+    end = places[-1] + 1
+    if len(value) < size or text[end:end + 1].isalnum() or int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 != 1:
+        return None
+    return end
+
+
+def account_end(text: str, start: int, cue: str) -> int | None:
+    """Where the identifier at ``start`` ends that ``cue`` announces, if it has a valid form."""
+    if cue == "ssn":
+        return m.end() if (m := SSN.match(text, start)) else None
+    if (end := iban_end(text, start)) or cue == "iban":
+        return end
+    m = ACCOUNT.match(text, start)
+    return m.end() if m and sum(c in DIGITS for c in m[0]) >= 6 else None
+
+
 @lru_cache(1)
 def anchors() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
@@ -51,8 +84,7 @@ def anchors() -> ahocorasick.Automaton:
     for word, kind in (("@", "email"), ("+", "phone"), ("://", "login")):
         found.add_word(word, (kind, len(word)))
     for cue in CUES:
-        for form in (cue, cue.capitalize(), cue.upper()):
-            found.add_word(form, ("account", len(form)))
+        found.add_word(cue, ("account", len(cue)))
     found.make_automaton()
     return found
 
@@ -72,7 +104,10 @@ def spans(text: str | None) -> list[tuple[int, str, int]]:
         if good:
             found.append((start, kind, end))
 
-    for last, (kind, length) in anchors().iter(text):
+    lower = text.lower()
+    if len(lower) != len(text):  # one letter has a longer lower case, which would shift what follows
+        lower = text.replace("\u0130", "i").lower()
+    for last, (kind, length) in anchors().iter(lower):
         at = last - length + 1
         if at < after[kind]:
             continue
@@ -98,8 +133,9 @@ def spans(text: str | None) -> list[tuple[int, str, int]]:
         elif kind == "login":
             if m := LOGIN.match(text, at):
                 take(kind, at + 3, m.end())
-        elif (at == 0 or not text[at - 1].isalnum()) and (m := ACCOUNT.match(text, last + 1)):
-            take(kind, m.start(1), m.end(1), sum(c in DIGITS for c in m[1]) >= 6)
+        elif (at == 0 or not text[at - 1].isalnum()) and (m := ANNOUNCED.match(text, last + 1)):
+            if end := account_end(text, m.end(), lower[at:last + 1]):
+                take(kind, m.end(), end)
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[1]), s[2]))
 
 

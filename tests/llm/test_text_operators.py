@@ -131,6 +131,18 @@ def test_announced_identifiers_and_logins():
     assert luhn_check("4111111111111111") and not luhn_check("4111111111111112")
 
 
+def test_identifiers_end_where_their_form_does():
+    # invented identifiers; the IBANs are those that format descriptions show
+    for text, values in {
+            "SSN 123-45-6789 was lost by the clerk last week": ["123-45-6789"],
+            "Account number: 12345678 and acct 98765432 are closed": ["12345678", "98765432"],
+            "\u0130 User ID 1234567, Customer ID: AB123456, tAx iD 12 345 678 x": ["1234567", "AB123456", "12 345 678"],
+            "IBAN GB82 WEST 1234 5698 7654 32 is theirs, iban: DE89370400440532013000, IBAN NO93 8601 1117 947.": [
+                "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "NO93 8601 1117 947"],
+            "IBAN DE88370400440532013000, SSN 000-12-3456, ssn 123-00-4567": []}.items():
+        assert [text[a:b] for a, k, b in personal_data.spans(text) if k == "account"] == values
+
+
 luhn_check = personal_data.luhn
 
 
