@@ -1,10 +1,11 @@
 """Quality rules: counted text statistics and a hashed n-gram likelihood ratio.
 
 Two multinomials over hashed n-grams of words are counted in one pass: one
-over all documents, one over those that are trusted. A document's score is the
-mean over its n-grams of log(trusted share / raw share). It is near zero for
-text like the trusted part and falls for text whose n-grams the trusted part
-lacks. A fixed threshold turns the score into a verdict, the same on each run.
+over all documents, one over those that are trusted. The mean of log(trusted
+share / raw share) is taken over a document's words and over its longer n-grams,
+and the lower mean is its score. It is near zero for text like the trusted part
+and falls for text whose words, or whose phrases, the trusted part lacks. A fixed
+threshold turns the score into a verdict, the same on each run.
 """
 
 from __future__ import annotations
@@ -18,13 +19,13 @@ from orderwell.llm.text import symbol_count, whole, words
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 WINDOW = 3
-# Longest n-gram counted. Single words tell prose from junk best per unit of work.
-ORDER = 1
+# Longest n-gram counted. Pairs tell recurring phrases made of ordinary words.
+ORDER = 2
 # Hashed n-grams share this many buckets, so the fitted ratios are 2 MB at any scale.
 BUCKETS = 1 << 18
 # Counts added on both sides of each ratio, which keeps rare n-grams near neutral.
 PRIOR = 4.0
-# Mean log ratio below which a document is rejected.
+# Score below which a document is rejected.
 MIN_RATIO = -0.3
 # Trusted documents that the target multinomial is counted from at most: a
 # sample of labelled rows, small enough to send to every task.
@@ -60,8 +61,9 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """
     flags = F.broadcast(trusted.select(F.col("doc_id").alias("trusted_id")))
     marked = docs.select("doc_id", "text").join(flags, F.col("doc_id") == F.col("trusted_id"), "left")
-    counts = (marked.select(F.col("trusted_id").isNotNull().cast("long").alias("trusted"),
-                            F.explode(ngrams(words(F.col("text")))).alias("ngram"))
+    # the words are a column of their own, else the text would be split again for every pair
+    split = marked.select(F.col("trusted_id").isNotNull().cast("long").alias("trusted"), words(F.col("text")).alias("tokens"))
+    counts = (split.select("trusted", F.explode(ngrams(F.col("tokens"))).alias("ngram"))
                     .groupBy(bucket_of(F.col("ngram")).alias("bucket"))
                     .agg(F.count("*").alias("raw"), F.sum("trusted").alias("target"))
                     .checkpoint())
@@ -109,19 +111,23 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Statistics, ``base_failed``, ``ratio`` and ``kept`` of every document.
 
     Documents fail the base rules with fewer than 50 words, or when over half of
-    the words lie in repeated three-word windows; others are kept when their
-    mean log ratio is at least MIN_RATIO. Null texts are empty and fail. Repeated
+    the words lie in repeated three-word windows; others are kept when ``ratio``,
+    the lower of their mean log ratios, is at least MIN_RATIO. Null texts are empty and fail. Repeated
     rows get equal verdicts. An empty table gives an empty table.
     """
     counted = statistics(docs).withColumn("row", F.monotonically_increasing_id())
     figures = [c for c in counted.columns if c != "tokens"]
     # at most BUCKETS rows of two numbers, whatever the corpus
     ratios = F.broadcast(log_ratios(docs, trusted))
-    scored = (counted.select(*figures, F.explode_outer(ngrams(F.col("tokens"))).alias("ngram"))
-                     .select(*figures, bucket_of(F.col("ngram")).alias("bucket"))
+    # single words come first among the n-grams
+    scored = (counted.select(*figures, F.posexplode_outer(ngrams(F.col("tokens"))).alias("place", "ngram"))
+                     .select(*figures, (F.col("place") < F.col("n_words")).alias("single"),
+                             bucket_of(F.col("ngram")).alias("bucket"))
                      .join(ratios, "bucket", "left")
                      # the n-grams of a document lie in one task, which sums them before the shuffle
-                     .groupBy(*figures).agg(F.coalesce(F.avg("ratio"), F.lit(0.0)).alias("ratio")))
+                     .groupBy(*figures).agg(F.coalesce(F.least(
+                         F.avg(F.when(F.col("single"), F.col("ratio"))),
+                         F.avg(F.when(~F.col("single"), F.col("ratio")))), F.lit(0.0)).alias("ratio")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (scored.withColumn("base_failed", failed)
                   .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= MIN_RATIO)).drop("row"))

@@ -71,6 +71,18 @@ def test_rules_keep_trusted_language_and_reject_junk(spark):
     assert quality_rules.keep_good(docs.limit(0), trusted).columns == docs.columns
 
 
+def test_rules_reject_recurring_phrases_of_ordinary_words(spark):
+    draw = random.Random(6)
+    common = [a + b for a in ("tree", "bird", "wind", "road", "lake") for b in ("s", "land", "side", "way", "house", "light")]
+    clean = [" ".join(draw.choices(common, k=150)) for _ in range(200)]
+    # made-up spam: fixed phrases, none twice in a document
+    phrases = [" ".join(draw.sample(common, 10)) for _ in range(12)]
+    spam = [" ".join(draw.sample(phrases, 8)) for _ in range(40)]
+    docs = table(spark, clean + spam)
+    kept = {r.doc_id for r in quality_rules.keep_good(docs, docs.where("doc_id < 150").select("doc_id")).collect()}
+    assert kept == set(range(200))
+
+
 def test_mix_reaches_targets_and_repeats_itself(spark):
     draw = random.Random(2)
     rows = [(i, " ".join("w" * draw.randint(1, 30)), draw.choice(["a", "a", "a", "b", "c", None]), i) for i in range(3000)]
