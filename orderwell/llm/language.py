@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from orderwell.llm.joins import short_list
 
 WORD_BUCKETS = 1 << 15
-# Labelled texts the word shares are counted from at most.
+# Labelled texts of a language from which its word shares are counted, about.
 MAX_FITTED = 20_000
 # Words are not independent evidence: their log likelihood counts as that of so
 # many words at most.
@@ -50,10 +50,18 @@ class WordShares:
 
 
 def fit_words(texts: DataFrame, limit: int = MAX_FITTED) -> WordShares:
-    """Word shares per language from at most ``limit`` rows of (doc_id, text, lang)."""
-    sample = (texts.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-                   .join(F.broadcast(texts.where("lang is not null").select("doc_id").distinct()
-                                     .orderBy(F.xxhash64("doc_id")).limit(limit)), "doc_id"))
+    """Word shares of every language in rows of (doc_id, text, lang).
+
+    A language with more than ``limit`` texts is counted from about that many,
+    drawn by a hash; its text with the smallest hash is always among them.
+    """
+    known = texts.where("lang is not null and text is not null").select(
+        "text", "lang", F.xxhash64("doc_id", "text").alias("draw"))
+    # one row per language
+    sizes = F.broadcast(known.groupBy(F.col("lang").alias("of")).agg(F.count("*").alias("n"), F.min("draw").alias("least")))
+    share = F.pmod("draw", F.lit(1 << 30)) / F.lit(float(1 << 30))
+    sample = known.join(sizes, F.col("lang") == F.col("of")).where(
+        (share * F.col("n") < limit) | (F.col("draw") == F.col("least")))
     words = (sample.select("lang", F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word"))
                    .where("word <> ''"))
     counts = words.groupBy("lang", (F.crc32("word") % WORD_BUCKETS).cast("int").alias("bucket")).count().toArrow()

@@ -50,6 +50,14 @@ def test_languages(spark):
     assert language.identify(pages.limit(0), language.fit_words(texts)).count() == 0
 
 
+def test_rare_language_is_among_the_choices(spark):
+    rows = [(i, f"the house and the river {i}", "en") for i in range(2000)] + [(None, "talo ja joki", "fi")]
+    shares = language.fit_words(spark.createDataFrame(rows, "doc_id long, text string, lang string"), limit=20)
+    assert shares.languages == ["en", "fi"]
+    page = spark.createDataFrame([(1, "http://x.example/", "talo ja joki ja talo")], "page_id long, url string, html string")
+    assert language.identify(page, shares).first().lang == "fi"
+
+
 def test_snapshots_collapse(spark):
     talk = [("user", "Hi"), ("assistant", "Hello"), ("user", None), (None, "Yes")]  # invented turns
     rows = [(c, t, *talk[t]) for c, n in ((1, 2), (2, 4), (3, 3), (4, 4)) for t in range(n)]
