@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwell.llm.joins import short_list, splittable
+from orderwell.llm.joins import keep_chosen, splittable
 from orderwell.llm.text import SPACE, whole
 
 # A chunk ends after a sentence end that follows one of these letters, which
@@ -56,16 +56,5 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     Only the identities of dropped documents are joined to the texts; while they
     are few they are sent to the texts, which then need not move.
     """
-    verdict = (find_copies(docs).groupBy("doc_id", "text_sha256")
-               .agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
-               .where(~F.col("kept") | (F.col("rows") > 1))
-               .withColumnsRenamed({"doc_id": "gone_id", "text_sha256": "gone_text"}))
-    verdict = short_list(verdict)
-    digest = F.sha2(normalised(F.col("text")), 256)
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("id"), digest.alias("digest"))
-    same = rows["id"].eqNullSafe(verdict["gone_id"]) & (rows["digest"] == verdict["gone_text"])
-    unique = rows.join(verdict, same, "left_anti")
-    repeated = verdict.where("kept")
-    if not repeated.isEmpty():  # rows that repeat a document that stays
-        unique = unique.unionByName(rows.join(repeated, same, "left_semi").dropDuplicates(["id", "digest"]))
-    return unique.select("doc.*")
+    verdict = find_copies(docs).select("doc_id", "text_sha256", "kept")
+    return keep_chosen(docs, F.sha2(normalised(F.col("text")), 256), verdict)

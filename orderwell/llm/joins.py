@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rows of a list of ids, hashes or names that are sent to every task at most.
@@ -26,3 +26,23 @@ def short_list(rows: DataFrame, most: int = MAX_SENT) -> DataFrame:
     """
     stored = rows.checkpoint()
     return F.broadcast(stored) if stored.count() <= most else splittable(stored)
+
+
+def keep_chosen(docs: DataFrame, digest: Column, verdicts: DataFrame) -> DataFrame:
+    """The documents that ``verdicts`` keeps, one row of each, with the columns of ``docs``.
+
+    ``verdicts`` has a row for each document: its doc_id, its text's ``digest``
+    and whether it is kept. Both columns together identify a document, also
+    without a doc_id.
+    """
+    by_id, by_text, kept = verdicts.columns
+    listed = short_list(verdicts.groupBy(F.col(by_id).alias("gone_id"), F.col(by_text).alias("gone_text"))
+                        .agg(F.max(kept).alias("kept"), F.count("*").alias("rows"))
+                        .where(~F.col("kept") | (F.col("rows") > 1)))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("id"), digest.alias("digest"))
+    same = rows["id"].eqNullSafe(listed["gone_id"]) & (rows["digest"] == listed["gone_text"])
+    unique = rows.join(listed, same, "left_anti")
+    repeated = listed.where("kept")
+    if not repeated.isEmpty():  # rows that repeat a document that stays
+        unique = unique.unionByName(rows.join(repeated, same, "left_semi").dropDuplicates(["id", "digest"]))
+    return unique.select("doc.*")

@@ -20,11 +20,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwell.llm.components import smallest_linked
-from orderwell.llm.joins import short_list, splittable
+from orderwell.llm.joins import keep_chosen, splittable
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -87,17 +87,17 @@ def fingerprint_texts(texts: list[str | None], words: int = SHINGLE_WORDS) -> np
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and ``bits``, the fingerprint as a signed 64-bit integer."""
+    """doc_id, ``text_key``, a hash of the text, and ``bits``, the fingerprint as a signed 64-bit integer."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                bits = fingerprint_texts(part.column(1).to_pylist(), words).view(np.int64)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(bits)], ["doc_id", "bits"])
+                bits = fingerprint_texts(part.column(2).to_pylist(), words).view(np.int64)
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(bits)], ["doc_id", "text_key", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, bits long")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"),
+                       F.col("text").cast("string")).mapInArrow(run, "doc_id long, text_key long, bits long")
 
 
 def bit_planes(prints: np.ndarray) -> np.ndarray:
@@ -234,6 +234,17 @@ def links(prints: DataFrame, radius: int = MAX_DISTANCE, part_rows: int = PART_R
                   .mapInArrow(run, "a long, b long").distinct())
 
 
+def with_first(prints: DataFrame, first: Column, radius: int) -> DataFrame:
+    """``prints`` with the smallest ``first`` of all rows in the group of each."""
+    distinct = prints.groupBy("bits").agg(F.min(first).alias("first")).checkpoint()
+    stars = smallest_linked(links(distinct.select("bits"), radius))
+    grouped = distinct.join(stars, distinct["bits"] == stars["node"], "left").select(
+        "bits", "first", F.coalesce("root", "bits").alias("root"))
+    firsts = splittable(grouped.groupBy(F.col("root").alias("group")).agg(F.min("first").alias("group_first")))
+    named = grouped.join(firsts, grouped["root"] == firsts["group"]).select(F.col("bits").alias("of"), "group_first")
+    return prints.join(named, prints["bits"] == named["of"]).drop("of")
+
+
 def group_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = MAX_DISTANCE) -> DataFrame:
     """Every document with its fingerprint and the smallest doc_id of its group.
 
@@ -243,25 +254,17 @@ def group_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int =
     component_id. An empty table gives an empty table.
     """
     prints = fingerprints(docs, words).checkpoint()
-    distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("first")).checkpoint()
-    stars = smallest_linked(links(distinct.select("bits"), radius))
-    grouped = distinct.join(stars, distinct["bits"] == stars["node"], "left").select(
-        "bits", "first", F.coalesce("root", "bits").alias("root"))
-    firsts = splittable(grouped.groupBy(F.col("root").alias("group")).agg(F.min("first").alias("component_id")))
-    named = grouped.join(firsts, grouped["root"] == firsts["group"]).select(
-        F.col("bits").alias("of"), "component_id")
-    return prints.join(named, prints["bits"] == named["of"]).select(
-        "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+    return with_first(prints, F.col("doc_id"), radius).select(
+        "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), F.col("group_first").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = MAX_DISTANCE) -> DataFrame:
-    """The documents that stand for their group, with the columns of ``docs``.
+    """One document of each group of near copies, with the columns of ``docs``.
 
-    Documents without a doc_id stay. Rows that repeat a doc_id stay when any of
-    them stands for a group.
+    The one with the smallest doc_id stays, a null doc_id counting as largest; of
+    different texts with that doc_id, the one with the smallest hash.
     """
-    gone = (group_near_copies(docs, words, radius).where("doc_id is not null")
-            .groupBy(F.col("doc_id").alias("gone_id"))
-            .agg(F.max(F.col("doc_id") == F.col("component_id")).alias("stands")).where("not stands"))
-    gone = short_list(gone.select("gone_id"))
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+    prints = fingerprints(docs, words).checkpoint()
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    verdict = with_first(prints, own, radius).select("doc_id", "text_key", own.eqNullSafe(F.col("group_first")).alias("kept"))
+    return keep_chosen(docs, F.xxhash64("text"), verdict)

@@ -48,10 +48,20 @@ def test_fingerprints_and_groups(spark):
         assert prints[doc_id].fingerprint == f"{fingerprint(text):016x}"
     assert prints[9].component_id == prints[2].component_id == 2
     assert prints[7].component_id == 6 and prints[1].component_id == 1
-    assert sorted(r.doc_id or 0 for r in simhash.drop_near_copies(docs).collect()) == [0, 1, 2, 3, 3, 4, 6]
+    assert sorted(r.doc_id or 0 for r in simhash.drop_near_copies(docs).collect()) == [1, 2, 3, 4, 6]
     assert simhash.group_near_copies(docs.limit(0)).count() == 0
 
 
+def test_one_near_copy_stays_whatever_the_ids(spark):
+    other = " ".join(f"item{i % 83} at{i * 5 % 71}" for i in range(300))
+    # made-up rows: near copies without an id, and an id that two texts share
+    rows = [(None, PROSE), (None, PROSE.upper()), (None, PROSE.title()), (1, other), (2, other.upper()), (2, "Quite another text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in simhash.drop_near_copies(docs).collect()]
+    assert len(left) == 3 and (1, other) in left and (2, "Quite another text") in left
+    assert [i for i, t in left if t.lower() == PROSE.lower()] == [None]
+
+
 def dense_prints():
     random = np.random.default_rng(1)
     centres = random.integers(0, 1 << 62, 12).astype(np.uint64)
