@@ -2,7 +2,8 @@
 
 Each job is a function of (spark, source_dir). ``source_dir`` holds the Parquet
 tables ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality),
-``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role, text).
+``pages`` (page_id, url, html), ``conversations`` (conv_id, turn, role, text) and
+``benchmark`` (item_id, text).
 """
 
 from __future__ import annotations
@@ -13,11 +14,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwell.llm import (bpe, chat, classifier, exact_dedup, language, mixing, personal_data, quality_rules, simhash,
-                           warc)
+from orderwell.llm import (bpe, chat, classifier, collocations, exact_dedup, language, lexical_search, mixing,
+                           personal_data, quality_rules, simhash, token_counts, warc)
 from orderwell.sources.tables import shared_dir
 
 TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+# Tokens that a training example holds.
+CONTEXT = 2048
 # Score from which a document counts as good.
 GOOD_SCORE = 0.3
 
@@ -26,9 +30,9 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The default vocabulary file, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -96,3 +100,19 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every document the one that stays among those with the same text."""
     return exact_dedup.find_copies(_table(spark, source_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The phrases of every language whose words belong together, strongest first."""
+    return collocations.mine(_table(spark, source_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token count of every document, and whether it is too long for one training example."""
+    counted = token_counts.count_tokens(_table(spark, source_dir, "documents"), tokenizer_path(WORD_TOKENIZER))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT)
+
+
+def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents most like each benchmark item, to see what a benchmark may have leaked into."""
+    return lexical_search.search(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
