@@ -1,29 +1,44 @@
 """Phrases whose words occur together more often than apart, per language.
 
 Every word is counted once, with the words that follow it in its piece of text:
-one row per longest window, padded where the piece ends. A phrase is the start
+one longest window per word, padded where the piece ends. A phrase is the start
 of exactly the windows that begin where it occurs, so the counts of all shorter
-phrases are sums over the counted windows, and ROLLUP adds them up.
+phrases are sums over the counted windows.
+
+Windows far outnumber the phrases that are left of them. Tasks therefore combine
+equal windows first and send all that begin with the same word as one row.
 """
 
 from __future__ import annotations
 
+import zlib
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import count
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderwell.llm.joins import splittable
-from orderwell.llm.text import whole
+from orderwell.llm.token_counts import frequent_words
 
-# Punctuation and line ends that no phrase crosses, and the gaps between words.
-BREAK = r"[.,;:!?\x0A-\x0D]"
-GAP = r"[\x20\x09]"
+# Ends of pieces: punctuation and line ends that no phrase crosses. The mark for them
+# is a byte that UTF-8 never holds. What is left of white space separates words.
+MARK = b"\xff"
+LOWERED = bytes.maketrans(ascii_uppercase.encode() + b".,;:!?\n\x0b\x0c\r", ascii_lowercase.encode() + MARK * 10)
 LONGEST = 3
 LEAST_COUNT = 10
 TOP = 2000
 # A phrase is left out if a longer one makes up this share of its occurrences.
 COVERED_PERCENT = 50
+# Equal windows are combined within about so many bytes of text, and so many words at most.
+BLOCK, RUN = 8 << 20, 2_000_000
+# The windows of so many very frequent first words are dealt over so many tasks.
+HOT_WORDS, PARTS = 1000, 64
 
 COLLOCATIONS_SQL = r"""
 WITH pieces AS (
@@ -56,18 +71,80 @@ QUALIFY rank <= 2000
 """
 
 
+def word_runs(texts: Iterator[str], longest: int) -> Iterator[tuple[list[bytes], int]]:
+    """Words of joined texts with marks at the ends of pieces, and at how many of them windows begin.
+
+    The words after those only fill the last windows. A run is bounded, also for a very long text.
+    """
+    held, size = [], 0
+    for text in texts:
+        held.append(text.encode().translate(LOWERED))
+        size += len(held[-1])
+        if size > BLOCK:
+            yield from _cut(held, longest)
+            held, size = [], 0
+    yield from _cut(held, longest)
+
+
+def _cut(held: list[bytes], longest: int) -> Iterator[tuple[list[bytes], int]]:
+    words = MARK.join(held).replace(MARK, b" \xff ").split()
+    for at in range(0, len(words), RUN):
+        yield words[at:at + RUN + longest - 1], min(RUN, len(words) - at)
+
+
+def count_windows(words: list[bytes], begins: int, longest: int, hot: frozenset[bytes]) -> pa.RecordBatch:
+    """The different windows of a run by first word: word, part, following words and counts."""
+    place = defaultdict(count().__next__)
+    place[MARK]
+    found = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
+    bits = len(place).bit_length()
+    key = lead = found[:begins]
+    for k in range(1, longest):  # each column leads the one before by a word; 0 from a piece's end on
+        following = found[k:k + begins]
+        lead = np.where(lead > 0, np.append(following, np.zeros(begins - len(following), np.int64)), 0)
+        key = key << bits | lead
+    key = np.sort(key[found[:begins] > 0])
+    first = np.flatnonzero(np.diff(key, prepend=-1))
+    times, key = np.diff(first, append=len(key)), key[first]
+    columns = [key >> bits * k & (1 << bits) - 1 for k in reversed(range(longest))]
+
+    spellings = list(place)
+    is_hot = np.fromiter(map(hot.__contains__, spellings), bool, len(spellings))
+    part = np.zeros(len(key), np.int64)
+    dealt = np.flatnonzero(is_hot[columns[0]])
+    if len(dealt):
+        part[dealt] = np.fromiter(map(zlib.crc32, spellings), np.int64, len(spellings))[columns[1][dealt]] % PARTS
+        order = np.argsort(columns[0] * PARTS + part, kind="stable")
+        part, times, columns = part[order], times[order], [c[order] for c in columns]
+    starts = np.flatnonzero(np.diff(columns[0] * PARTS + part, prepend=-1))
+
+    names = pa.array(["", *(w.decode() for w in spellings[1:])], pa.string())
+    tails = pc.binary_join_element_wise(*[names.take(pa.array(c)) for c in columns[1:]], " ")
+    offsets = pa.array(np.append(starts, len(part)), pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [names.take(pa.array(columns[0][starts])), pa.array(part[starts], pa.int32()),
+         pc.binary_join(pa.ListArray.from_arrays(offsets, tails), "\t"),
+         pa.ListArray.from_arrays(offsets, pa.array(times, pa.int32()))], ["word", "part", "tails", "times"])
+
+
 def windows(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
-    """One row per word: lang, the word as ``w1`` and those that follow it, '' after the piece's end."""
-    pieces = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"),
-                         F.explode(F.split(whole(F.col("text")), BREAK)).alias("piece"))
-    # only A to Z are lowered; for pieces in ASCII the faster function does the same
-    ascii_only = F.octet_length("piece") == F.char_length("piece")
-    lowered = F.when(ascii_only, F.lower("piece")).otherwise(F.translate("piece", ascii_uppercase, ascii_lowercase))
-    words = pieces.select("lang", F.array_remove(F.split(lowered, GAP), "").alias("words"))
-    leads = F.arrays_zip("words", *[F.slice("words", k, F.size("words")).alias(f"w{k}") for k in range(2, longest + 1)])
-    names = [f"w{k}" for k in range(1, longest + 1)]
-    return (words.select("lang", F.inline(leads).alias(*names))
-                 .select("lang", *[F.coalesce(w, F.lit("")).alias(w) for w in names]))
+    """Windows with their counts: lang, ``word``, ``part`` of its windows, ``tail`` of following words, ``times``."""
+    lower = bytes.maketrans(ascii_uppercase.encode(), ascii_lowercase.encode())
+    hot = docs.sparkSession.sparkContext.broadcast(frozenset(w.translate(lower) for w in frequent_words(docs, HOT_WORDS)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang in batch.column(0).unique():
+                texts = batch.column(1).filter(pc.equal(batch.column(0), lang))
+                for words, begins in word_runs((text.as_py() for text in texts), longest):
+                    found = count_windows(words, begins, longest, hot.value)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang.as_py()] * found.num_rows, pa.string()), *found.columns], ["lang", *found.schema.names])
+
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("string")).where("text is not null")
+    sent = texts.mapInArrow(run, "lang string, word string, part int, tails string, times array<int>")
+    return sent.repartition("lang", "word", "part").select(
+        "lang", "word", "part", F.inline(F.arrays_zip(F.split("tails", "\t"), "times")).alias("tail", "times"))
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST) -> DataFrame:
@@ -75,16 +152,20 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONG
 
     The row with empty ``words`` holds the number of all words of its language.
     """
-    names = [f"w{k}" for k in range(1, longest + 1)]
-    counted = windows(docs, longest).groupBy("lang", *names).agg(F.count("*").alias("f"))
-    # one condition on both columns: it must not reach below the count, which both uses share
-    whole_windows = counted.where(F.when(F.col(names[-1]) != "", F.col("f")) >= least).select(
-        "lang", F.array(*names).alias("words"), "f")
-    sums = counted.rollup("lang", *names[:-1]).agg(F.sum("f").alias("f"), F.grouping_id().alias("summed"))
-    kept = F.array_compact(F.array(*names[:-1]))
-    shorter = (sums.where("lang is not null").select("lang", kept.alias("words"), "f")
-                   .where(((F.col("f") >= least) | (F.size("words") == 0)) & ~F.array_contains("words", "")))
-    return whole_windows.unionByName(shorter)
+    counted, levels = windows(docs, longest), []
+    for size in range(longest, 1, -1):
+        # all windows of a word with the same next word are in one partition: these sums need no shuffle
+        tail = F.substring_index("tail", " ", size - 1)
+        sums = counted.groupBy("lang", "word", "part", tail.alias("tail")).agg(F.sum("times").alias("f"))
+        # the condition on the count comes first, so that few tails are taken apart
+        words = F.when(F.col("f") >= least, F.concat(F.array("word"), F.split("tail", " ")))
+        levels.append(sums.select("lang", words.alias("words"), "f").where(~F.array_contains("words", "")))
+    totals = counted.rollup("lang", "word").agg(F.sum("times").alias("f")).where("lang is not null")
+    found = totals.where((F.col("f") >= least) | F.col("word").isNull()).select(
+        "lang", F.array_compact(F.array("word")).alias("words"), "f")
+    for level in levels:
+        found = found.unionByName(level)
+    return found
 
 
 def mine(docs: DataFrame, top: int = TOP, least: int = LEAST_COUNT, longest: int = LONGEST) -> DataFrame:
