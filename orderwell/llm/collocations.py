@@ -206,6 +206,6 @@ def mine(docs: DataFrame, top: int = TOP, least: int = LEAST_COUNT, longest: int
     free = (scored.join(longer, (F.col("lang") == F.col("of")) & (F.col("phrase") == F.col("part")), "left").drop("of", "part")
                   .where(F.coalesce(100 * F.col("covered") < COVERED_PERCENT * F.col("a"), F.lit(True))))
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    return (free.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    return (free.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
                 .join(F.broadcast(totals), F.col("lang") == F.col("of"))  # one row per language
-                .select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
+                .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
