@@ -2,9 +2,10 @@
 and the entry point that falls back from trips to retail exports.
 
 A build replaces every table of its warehouse (raw, staging, dimensions, fact,
-marts, checks) and publishes the report bundle. Every table is written once
-and read back, so later layers start from stored files. Ids and picks are
-seeded and ordered, so a second run stores the same contents.
+marts, checks) at once when all are written, then publishes the report bundle.
+Every table is written once and read back, so later layers start from stored
+files. Ids and picks are seeded and ordered, so a second run stores the same
+contents.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ def build_warehouse(spark: SparkSession, raw_orders: DataFrame, raw_customers: D
     ``match_segment`` also joins the fact on ``channel = segment``. Without
     weather, empty typed weather tables replace any earlier ones.
     """
-    wh = warehouse
+    wh = warehouse.draft()
     t = {}
     t["raw_customers"] = wh.replace(raw_customers, "raw_customers")
     t["raw_orders"] = wh.replace(raw_orders, "raw_orders")
@@ -100,6 +101,7 @@ def build_warehouse(spark: SparkSession, raw_orders: DataFrame, raw_customers: D
                                                   ("raw_customers", "raw_orders", "stg_orders", "fct_orders")}),
                         "layer_row_counts")
     t["quality_report"], t["layer_row_counts"] = checks, counts
+    wh.commit(build=True)
     datasets = {
         # marts are small; the bundle stores them in display order
         "monthly_kpis": marts.sort_rows(t["mart_kpis"]),
@@ -113,7 +115,7 @@ def build_warehouse(spark: SparkSession, raw_orders: DataFrame, raw_customers: D
         "row_counts": counts,
     }
     # one bundle beside the warehouses of all modes: always that of the latest build
-    report = publish_report(spark, datasets, dataset_key, f"{wh.root.rpartition('/')[0]}/report")
+    report = publish_report(spark, datasets, dataset_key, f"{warehouse.root.rpartition('/')[0]}/report")
     summary = (counts.select(F.col("layer").alias("metric"), F.col("rows").alias("value"))
                .unionByName(checks.select(F.col("test").alias("metric"), "value"))
                .unionByName(quality.failed_check_count(checks)
@@ -122,13 +124,14 @@ def build_warehouse(spark: SparkSession, raw_orders: DataFrame, raw_customers: D
 
 
 def trip_build(spark: SparkSession, source_dir: str, match_segment: bool = False,
-               with_weather: bool = True, weather: DataFrame | None = None) -> BuildResult:
-    """Trip warehouse from both monthly files and the weather documents.
+               with_weather: bool = True, weather: DataFrame | None = None,
+               files: tuple[str, ...] = DEFAULT_TRIP_TABLES) -> BuildResult:
+    """Trip warehouse from the monthly ``files`` and the weather documents.
 
     ``weather`` holds other documents to use than those of ``source_dir``;
     without ``with_weather`` none are used.
     """
-    trips = inputs.trips(spark, source_dir)
+    trips = inputs.trips(spark, source_dir, tables=files)
     if weather is None and with_weather:
         weather = inputs.weather_documents(spark, source_dir)
     return build_warehouse(

@@ -1,11 +1,11 @@
 """Incremental rebuild of the monthly KPI table as monthly trip files land.
 
-The staged trips are stored as a fact table partitioned by month and by the
-landing they came from. A log names the landing that counts for each file, so a
-corrected file takes the place of its earlier version as a whole. The months
-that the old or the new version reaches, late rows included, are then recomputed
-from all files that count, and only those KPI partitions are rewritten; other
-months keep their files.
+Every landed file is reduced to sums per month and vendor, which form a table of
+their own. A corrected file replaces the table of its earlier version. The months
+that the old or the new version reaches, late rows included, are then added up
+again from the tables of all files; other months keep theirs. Sums and KPIs become
+current in one step, so a landing that dies halfway changes nothing and can simply
+be repeated.
 """
 
 from __future__ import annotations
@@ -19,56 +19,39 @@ from orderwell.operators.conform import trips_to_orders
 from orderwell.operators.staging import stage_orders
 from orderwell.sources.tables import Warehouse
 from orderwell.sources.trips import DEFAULT_TRIP_TABLES, read_trip_file, table_path
-from orderwell.streaming.merge import read_touched, replace_partitions, table_exists
 from orderwell.streaming.monthly_kpis import partial_aggregates, kpis_from_partials
 
 INCREMENTAL_MODE = "incremental"
-FACT = "fct_trips_by_month"
+# Folders of the tables: one of sums per landed file, one of KPIs per month.
+SUMS = "sums"
 KPIS = "mart_kpis"
-LOG = "landings"
-
-
-def current_landings(spark: SparkSession, root: str) -> dict[str, str]:
-    """The landing that counts for each file: one entry per file ever landed."""
-    if not table_exists(spark, f"{root}/{LOG}"):
-        return {}
-    log = spark.read.parquet(f"{root}/{LOG}")
-    return {r.source: r.landing for r in
-            log.groupBy("source").agg(F.max_by("landing", "number").alias("landing")).collect()}
 
 
 def land_trip_file(spark: SparkSession, trips: DataFrame, source: str, root: str) -> DataFrame:
-    """Store one file's staged trips and refresh the KPI months it touches.
+    """Take in one file and refresh the KPI months it touches, now or in its earlier version.
 
     Returns the months touched. A month that no trip falls into any more keeps a
     row with zero orders, which :func:`read_kpis` leaves out.
     """
-    before, landing = current_landings(spark, root), uuid.uuid4().hex
+    warehouse = Warehouse(spark, root)
+    draft, sums = warehouse.draft(), warehouse.folders(f"{SUMS}/")
+    own = f"{SUMS}/{source}"
     staged = stage_orders(trips_to_orders(trips, id_col=None), rows_distinct=True)
-    fact = (staged.select(F.trunc("order_date", "month").alias("order_month"), "customer_id",
-                          "net_revenue", "trip_distance")
-            .withColumn("landing", F.lit(landing)))
-    fact.write.mode("append").partitionBy("order_month", "landing").parquet(f"{root}/{FACT}")
-    stored = spark.read.parquet(f"{root}/{FACT}")
-    entry = spark.createDataFrame([(source, landing, len(before) and _last_number(spark, root) + 1)],
-                                  "source string, landing string, number long")
-    touched = (stored.where(F.col("landing").isin([landing, before.get(source, landing)]))
-                     .select("order_month").distinct().checkpoint(eager=True))
-    entry.write.mode("append").parquet(f"{root}/{LOG}")
-    valid = list(current_landings(spark, root).values())
-    months = read_touched(spark, f"{root}/{FACT}", touched, "order_month").where(F.col("landing").isin(valid))
-    partial = partial_aggregates(months.withColumn("order_date", F.col("order_month").cast("date")), 0)
-    kpis = touched.join(kpis_from_partials(partial), "order_month", "left").fillna({"orders": 0})
-    replace_partitions(kpis.checkpoint(eager=True), f"{root}/{KPIS}", "order_month")
+    landed = draft.replace(partial_aggregates(staged, 0), own)
+    earlier = sums.pop(own, None)
+    touched = landed if earlier is None else landed.unionByName(spark.read.parquet(earlier))
+    touched = touched.select("order_month").distinct().checkpoint()
+    known = landed.unionByName(spark.read.parquet(*sums.values())) if sums else landed
+    kpis = touched.join(kpis_from_partials(known), "order_month", "left").fillna({"orders": 0}).checkpoint()
+    for month in touched.orderBy("order_month").collect():  # calendar months of a file: few
+        draft.replace(kpis.where(F.col("order_month") == month.order_month).coalesce(1), f"{KPIS}/order_month={month.order_month}")
+    draft.commit()
     return touched
 
 
-def _last_number(spark: SparkSession, root: str) -> int:
-    return spark.read.parquet(f"{root}/{LOG}").agg(F.max("number")).first()[0]
-
-
 def read_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/{KPIS}").where("orders > 0").select(
+    months = Warehouse(spark, root).folders(f"{KPIS}/")
+    return spark.read.parquet(*months.values()).where("orders > 0").select(
         F.col("order_month").cast("date").alias("order_month"), "orders", "active_customers", "revenue",
         "avg_order_value", "avg_trip_distance")
 

@@ -7,10 +7,10 @@ A source folder holds one Parquet table per input: the monthly trip files
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderwell.sources.retail import read_retail_customers, read_retail_orders
+from orderwell.sources.tables import read_if_exists
 from orderwell.sources.trips import DEFAULT_TRIP_TABLES, scan_trip_files, table_path, trip_paths
 from orderwell.sources.weather import read_weather_documents, read_weather_json, scan_weather_documents
 
@@ -28,12 +28,8 @@ def trips(spark: SparkSession, source_dir: str, with_source: bool = False,
 def weather_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The landed weather documents: the Parquet table, or else the JSON responses
     in the folder ``weather_documents``."""
-    try:
-        return read_weather_documents(spark, table_path(source_dir, WEATHER_TABLE))
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return read_weather_json(spark, f"{source_dir.rstrip('/')}/{WEATHER_TABLE}")
+    table = read_if_exists(lambda path: read_weather_documents(spark, path), table_path(source_dir, WEATHER_TABLE))
+    return read_weather_json(spark, f"{source_dir.rstrip('/')}/{WEATHER_TABLE}") if table is None else table
 
 
 def weather_days(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ files with per-file schema reconciliation. Progress lives in the checkpoint,
 so a restarted stream resumes after the last committed batch. Each batch
 writes its own ``batch_id`` partition with overwrite: a replayed batch
 replaces its earlier attempt instead of adding rows, so every file lands
-exactly once.
+exactly once. Order ids run on from batch to batch.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderwell.operators import conform
 from orderwell.schemas import RAW_ORDER_COLUMNS
+from orderwell.sources.tables import read_if_exists
 from orderwell.sources.trips import read_trip_file
 
 # Columns of Spark's binaryFile source; only the path is selected, so file
@@ -30,9 +31,8 @@ BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
-# Order ids are batch_id * 2^50 + the row's place in its batch: unique across batches
-# without a shuffle, for up to 2^17 tasks a batch and 2^13 batches with new files.
-BATCH_ID_SHIFT = 50
+# Beside the batches: how many rows each holds. Readers of the table skip this folder.
+SIZES = "_sizes"
 # Landed files that one batch takes at most.
 FILES_PER_BATCH = 256
 
@@ -56,25 +56,48 @@ def source_of(path: str) -> str:
     return name.removesuffix(".parquet")
 
 
-def conform_landed(spark: SparkSession, paths: list[str], batch_id: int) -> DataFrame:
-    """Read landed trip files under the trip schema and map them to raw orders."""
+def numbered(rows: DataFrame, first: int, id_col: str) -> tuple[DataFrame, int]:
+    """``rows`` with ids from ``first`` on without gaps, and how many rows there are.
+
+    Tasks number their own rows after counting those of the tasks before them, so
+    nothing is shuffled. Both passes read the same files in the same parts.
+    """
+    sizes = dict(rows.groupBy(F.spark_partition_id().alias("task")).count().collect())  # one row per task
+    starts, total = [], 0
+    for task in range(max(sizes, default=-1) + 1):
+        starts.append((task, first + total))
+        total += sizes.get(task, 0)
+    offsets = F.broadcast(rows.sparkSession.createDataFrame(starts, "_task int, _first long"))
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # the row's place in its task
+    return (rows.select("*", F.spark_partition_id().alias("_task"), place.alias("_place")).join(offsets, "_task")
+                .withColumn(id_col, F.col("_first") + F.col("_place")).drop("_task", "_place", "_first"), total)
+
+
+def conform_landed(spark: SparkSession, paths: list[str], first: int) -> tuple[DataFrame, int]:
+    """Read landed trip files under the trip schema and map them to raw orders with ids from ``first`` on."""
     frames = [read_trip_file(spark, p, source_of(p)) for p in sorted(paths)]
     trips = frames[0]
     for f in frames[1:]:
         trips = trips.unionByName(f)
-    place = F.monotonically_increasing_id() + F.lit(batch_id << BATCH_ID_SHIFT)
-    orders = conform.trips_to_orders(trips.withColumn("_batch_place", place), id_col="_batch_place")
-    return orders.select(*RAW_ORDER_COLUMNS)
+    placed, rows = numbered(trips, first, "_batch_place")
+    return conform.trips_to_orders(placed, id_col="_batch_place").select(*RAW_ORDER_COLUMNS), rows
 
 
 def ingest_batch(spark: SparkSession, table_dir: str):
+    root = table_dir.rstrip("/")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         # A batch holds a handful of file paths; only the paths reach the driver.
         paths = [r.path for r in batch.collect()]
         if not paths:
             return
-        orders = conform_landed(spark, paths, batch_id)
-        orders.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch_id={batch_id}")
+        sizes = read_if_exists(spark.read.schema("batch long, rows long").json, f"{root}/{SIZES}")
+        # a repeated batch starts where its first attempt did
+        before = 0 if sizes is None else sizes.where(F.col("batch") < batch_id).agg(F.sum("rows")).first()[0] or 0
+        orders, rows = conform_landed(spark, paths, before + 1)
+        orders.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        (spark.createDataFrame([(batch_id, rows)], "batch long, rows long").coalesce(1)
+              .write.mode("overwrite").json(f"{root}/{SIZES}/of={batch_id}"))
     return handle
 
 

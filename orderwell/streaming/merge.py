@@ -10,13 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderwell.sources.tables import read_if_exists
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    return read_if_exists(spark.read.parquet, path) is not None
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:

@@ -1,8 +1,11 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from orderwell.plans import incremental
 from orderwell.plans.incremental import KPIS, land_trip_file, read_kpis
+from orderwell.sources.tables import Draft, Warehouse
 from orderwell.sources.trips import read_trip_file, table_path
 
 
@@ -11,7 +14,8 @@ def _partition_files(root):
     base = os.path.join(root, KPIS)
     for d in sorted(os.listdir(base)):
         if d.startswith("order_month="):
-            out[d.split("=", 1)[1]] = sorted(f for f in os.listdir(os.path.join(base, d)) if f.endswith(".parquet"))
+            out[d.split("=", 1)[1]] = sorted(f for _, _, files in os.walk(os.path.join(base, d)) for f in files
+                                             if f.endswith(".parquet"))
     return out
 
 
@@ -49,3 +53,25 @@ def test_corrected_file_replaces_its_old_months(spark, data_dir, tmp_path):
     for trips, source in ((jan, "jan"), (inside, "feb")):
         land_trip_file(spark, trips, source, direct)
     assert sorted(map(tuple, read_kpis(spark, changed).collect())) == sorted(map(tuple, read_kpis(spark, direct).collect()))
+
+
+def test_landing_that_dies_halfway_changes_nothing(spark, data_dir, tmp_path, monkeypatch):
+    folder, root = os.path.join(data_dir, "sf0.001"), str(tmp_path / "landings")
+    jan, feb = (read_trip_file(spark, table_path(folder, t), t) for t in ("trips_2023_01", "trips_2023_02"))
+    land_trip_file(spark, jan, "jan", root)
+    land_trip_file(spark, feb, "feb", root)
+    before = sorted(map(tuple, read_kpis(spark, root).collect()))
+
+    def dies(self, build=False):
+        raise OSError("made up for the test: the job is lost before the switch")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(Draft, "commit", dies)
+        with pytest.raises(OSError):
+            land_trip_file(spark, feb.limit(100), "feb", root)
+    assert sorted(map(tuple, read_kpis(spark, root).collect())) == before
+    land_trip_file(spark, feb.limit(100), "feb", root)
+    assert read_kpis(spark, root).agg(F.sum("orders")).first()[0] == jan.where("tpep_pickup_datetime is not null").count() + (
+        feb.limit(100).where("tpep_pickup_datetime is not null").count())
+    # only the sums of the new version count
+    assert set(Warehouse(spark, root).folders(f"{incremental.SUMS}/")) == {"sums/jan", "sums/feb"}
