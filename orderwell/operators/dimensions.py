@@ -35,3 +35,15 @@ def dim_weather_daily(weather_days: DataFrame) -> DataFrame:
                 F.col("_w.precipitation_sum").alias("precip_mm"),
                 F.col("_w.snowfall_sum").alias("snow_mm"),
             ))
+
+
+def carried_weather(weather: DataFrame, days: int) -> DataFrame:
+    """The weather to use on each day: its own, or that of the newest of the ``days`` before it.
+
+    A day counts only with both temperature and precipitation. Every day offers its weather to
+    the following ones, so that facts of any size find theirs by an equal date.
+    """
+    complete = weather.where("temp_c_mean is not null and precip_mm is not null")
+    offered = complete.select(F.explode(F.sequence("pickup_date", F.date_add("pickup_date", days))).alias("day"),
+                              F.struct(F.col("pickup_date").alias("weather_date"), "temp_c_mean", "precip_mm").alias("w"))
+    return offered.groupBy(F.col("day").alias("pickup_date")).agg(F.max("w").alias("w")).select("pickup_date", "w.*")

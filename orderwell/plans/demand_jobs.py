@@ -25,7 +25,8 @@ def peak_trips_in_progress(spark: SparkSession, source_dir: str) -> DataFrame:
     trips = inputs.trips(spark, source_dir).where(
         (end > start) & (end <= start + F.expr(f"interval {MAX_TRIP_HOURS} hours"))).select(
         start.alias("begun"), end.alias("ended"))
-    hour = lambda c: F.date_trunc("hour", F.col(c)).cast("timestamp_ntz")
+    # wall-clock hours: date_trunc would pass through the session's time zone
+    hour = lambda c: F.col(c) - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(c), F.date_part(F.lit("SECOND"), c))
     spans = F.sequence(hour("begun"), hour("ended"), F.expr("interval 1 hour"))
     parts = (trips.withColumn("hour_start", F.explode(spans)).where("ended > hour_start")
                   .withColumn("next", F.col("hour_start") + F.expr("interval 1 hour")))

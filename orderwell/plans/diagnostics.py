@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderwell.functions.codes import payment_channel, vendor_key
 from orderwell.functions.money import to_units
 from orderwell.operators import quality
+from orderwell.operators.drift import value_drift
 from orderwell.plans import inputs
 from orderwell.plans.sql_text import ALL_TRIPS, CHANNEL, TRIPS, units
 from orderwell.sources.trips import DEFAULT_TRIP_TABLES, file_month
@@ -140,3 +141,22 @@ FROM (SELECT *, date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime)
       FROM ({TRIPS.format(table=t)})
       WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL)
 GROUP BY 2""" for t in DEFAULT_TRIP_TABLES)
+
+
+DRIFT_COLUMNS = ["passenger_count", "trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+                 "improvement_surcharge", "total_amount", "congestion_surcharge", "airport_fee"]
+
+
+def trip_value_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per numeric column, how far its values in the newest monthly file lie from those in the one before."""
+    before, after = (inputs.trips(spark, source_dir, tables=(table,)) for table in DEFAULT_TRIP_TABLES)
+    return value_drift(before, after, DRIFT_COLUMNS)
+
+
+TRIP_VALUE_DRIFT_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{c}' AS column_name, any_value(na) AS values_before, any_value(nb) AS values_after,
+       max(abs(ca / nullif(na, 0) - cb / nullif(nb, 0))) AS distance
+FROM (SELECT sum(a) OVER (ORDER BY v) AS ca, sum(b) OVER (ORDER BY v) AS cb, sum(a) OVER () AS na, sum(b) OVER () AS nb
+      FROM (SELECT v, CAST(sum(a) AS BIGINT) AS a, CAST(sum(1 - a) AS BIGINT) AS b FROM (
+              SELECT CAST({c} AS DOUBLE) AS v, 1 AS a FROM trips_2023_01 UNION ALL
+              SELECT CAST({c} AS DOUBLE), 0 FROM trips_2023_02) WHERE v IS NOT NULL AND NOT isnan(v) GROUP BY v))""" for c in DRIFT_COLUMNS)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwell.operators import analytics, dimensions, marts, quality
+from orderwell.operators.joins import dimension_join
 from orderwell.plans import inputs
-from orderwell.plans.sql_text import DIM_WEATHER, TRIP_CTES, WEATHER_DAYS, round_sum, units
+from orderwell.plans.sql_text import ALL_TRIPS, DIM_WEATHER, TRIP_CTES, WEATHER_DAYS, round_sum, units
 from orderwell.plans.trip_layers import TRIP_MODE, staged_trips_unkeyed
 from orderwell.sources.tables import Warehouse
 
@@ -92,3 +93,27 @@ listed AS (SELECT DISTINCT day FROM ({WEATHER_DAYS}))
 SELECT order_date AS pickup_date, count(*) AS rides FROM st
 WHERE order_date NOT IN (SELECT day FROM listed)
 GROUP BY 1"""
+
+
+# Days that weather may be carried forward.
+CARRIED_DAYS = 7
+
+
+def fill_trip_weather_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every trip with the weather of its day, or of the newest earlier day within a week."""
+    trips = inputs.trips(spark, source_dir).where("tpep_pickup_datetime is not null").select(
+        F.col("tpep_pickup_datetime").alias("pickup_at"), "PULocationID", "total_amount",
+        F.to_date("tpep_pickup_datetime").alias("pickup_date"))
+    carried = dimensions.carried_weather(dimensions.dim_weather_daily(inputs.weather_days(spark, source_dir)), CARRIED_DAYS)
+    return dimension_join(trips, carried, ["pickup_date"], "left").select(
+        "pickup_at", "PULocationID", "total_amount", "weather_date", "temp_c_mean", "precip_mm")
+
+
+FILL_TRIP_WEATHER_GAPS_SQL = f"""WITH w AS (
+  SELECT pickup_date, temp_c_mean, precip_mm FROM ({DIM_WEATHER}) WHERE temp_c_mean IS NOT NULL AND precip_mm IS NOT NULL)
+SELECT t.tpep_pickup_datetime AS pickup_at, t.PULocationID, t.total_amount,
+       CASE WHEN w.pickup_date >= CAST(t.tpep_pickup_datetime AS DATE) - {CARRIED_DAYS} THEN w.pickup_date END AS weather_date,
+       CASE WHEN w.pickup_date >= CAST(t.tpep_pickup_datetime AS DATE) - {CARRIED_DAYS} THEN w.temp_c_mean END AS temp_c_mean,
+       CASE WHEN w.pickup_date >= CAST(t.tpep_pickup_datetime AS DATE) - {CARRIED_DAYS} THEN w.precip_mm END AS precip_mm
+FROM (SELECT * FROM ({ALL_TRIPS}) WHERE tpep_pickup_datetime IS NOT NULL) t
+ASOF LEFT JOIN w ON CAST(t.tpep_pickup_datetime AS DATE) >= w.pickup_date"""

@@ -7,10 +7,13 @@ import duckdb
 import pytest
 
 from orderwell.plans import (
-    builds, demand_jobs, diagnostics, incremental, reports, retail_jobs, revenue_jobs, trip_layers, trip_marts, weather_jobs,
+    builds, demand_jobs, diagnostics, discounts, incremental, reports, retail_jobs, revenue_jobs, trip_layers, trip_marts, weather_jobs,
 )
 
 JOBS = {
+    "fill_trip_weather_gaps": (weather_jobs.fill_trip_weather_gaps, weather_jobs.FILL_TRIP_WEATHER_GAPS_SQL),
+    "trip_value_drift": (diagnostics.trip_value_drift, diagnostics.TRIP_VALUE_DRIFT_SQL),
+    "discount_payoff": (discounts.discount_payoff, discounts.DISCOUNT_PAYOFF_SQL),
     "scan_monthly_trip_files": (trip_layers.scan_monthly_trip_files, trip_layers.SCAN_MONTHLY_TRIP_FILES_SQL),
     "trip_schema_drift_report": (trip_layers.trip_schema_drift_report, trip_layers.TRIP_SCHEMA_DRIFT_REPORT_SQL),
     "conform_trips_to_customers": (trip_layers.conform_trips_to_customers,
