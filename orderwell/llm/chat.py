@@ -17,13 +17,16 @@ from orderwell.llm.joins import splittable
 START, END = "<|im_start|>", "<|im_end|>"
 
 
-def _hash(*columns: str | Column) -> Column:
+HASHES = ["hash", "second"]
+
+
+def _hash(*columns: str | Column, seed: int = 0) -> Column:
     """A hash that tells null from every value."""
-    return F.xxhash64(*[part for c in columns for part in (F.isnull(c), c)])
+    return F.xxhash64(F.lit(seed), *[part for c in columns for part in (F.isnull(c), c)])
 
 
 def prefixes(turns: DataFrame) -> DataFrame:
-    """Every turn with its ``place`` in its conversation and the ``hash`` of all turns up to it.
+    """Every turn with its ``place`` in its conversation and the 128-bit hash of all turns up to it, in two parts.
 
     A turn's own hash covers its place, role and text, and those of a beginning
     are combined by exclusive or as the turns pass by, so a long conversation is
@@ -36,7 +39,8 @@ def prefixes(turns: DataFrame) -> DataFrame:
     talk = Window.partitionBy("conv_id", "lone")
     so_far = talk.orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = logged.withColumns({"place": F.row_number().over(so_far), "n_turns": F.count("*").over(talk).cast("int")})
-    return placed.withColumn("hash", F.bit_xor(_hash("place", "role", "text")).over(so_far)).drop("turn")
+    return placed.withColumns({name: F.bit_xor(_hash("place", "role", "text", seed=k)).over(so_far)
+                               for k, name in enumerate(HASHES)}).drop("turn")
 
 
 def collapse_snapshots(turns: DataFrame) -> DataFrame:
@@ -49,12 +53,11 @@ def collapse_snapshots(turns: DataFrame) -> DataFrame:
     table gives an empty table.
     """
     said = prefixes(turns).checkpoint()
-    ends = said.where("place = n_turns").select("conv_id", "lone", "n_turns", "hash")
-    # combined before the shuffle, so a first turn that most conversations share is no burden
-    passed = splittable(said.where("place < n_turns").groupBy(F.col("place").alias("long"), F.col("hash").alias("within")).count())
-    whole = ends.join(passed, (ends["hash"] == passed["within"]) & (ends["n_turns"] == passed["long"]), "left_anti")
-    kept = whole.groupBy("n_turns", "hash").agg(F.min("conv_id").alias("keep_id"), F.min("lone").alias("lone"),
-                                                F.count("*").alias("n_snapshots"))
+    # both sides are combined before they are shuffled: a conversation or a beginning that most share is one row
+    ends = said.where("place = n_turns").groupBy("n_turns", *HASHES).agg(
+        F.min("conv_id").alias("keep_id"), F.min("lone").alias("lone"), F.count("*").alias("n_snapshots"))
+    passed = said.where("place < n_turns").select(F.col("place").alias("n_turns"), *HASHES).distinct()
+    kept = ends.join(passed, ["n_turns", *HASHES], "left_anti")
     kept = splittable(kept.select("keep_id", F.when(F.col("keep_id").isNull(), F.col("lone")).alias("keep_lone"), "n_snapshots"))
     line = F.concat(F.lit(START), F.coalesce("role", F.lit("unknown")), F.lit("\n"), F.coalesce("text", F.lit("")), F.lit(END))
     lines = said.join(kept, said["conv_id"].eqNullSafe(kept["keep_id"]) & said["lone"].eqNullSafe(kept["keep_lone"])).select(

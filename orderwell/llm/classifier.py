@@ -148,9 +148,10 @@ def fit_on(docs: DataFrame, labels: DataFrame, limit: int = MAX_FITTED) -> Facto
                  pa.array([r[1].tobytes() for r in rows], pa.binary())], ["doc_id", "quality", "index", "value"])
 
     # the sample is bounded by ``limit``, hence fit to send to every task
-    rows = (docs.join(F.broadcast(sample), docs["doc_id"] == sample["fit_id"])
-                .select("fit_id", F.col("quality").cast("int"), whole(F.col("text")))
-                .mapInArrow(run, "doc_id long, quality int, index binary, value binary").toArrow())
+    texts = docs.select("doc_id", "text")
+    rows = (texts.join(F.broadcast(sample), texts["doc_id"] == sample["fit_id"])
+                 .select("fit_id", F.col("quality").cast("int"), whole(F.col("text")))
+                 .mapInArrow(run, "doc_id long, quality int, index binary, value binary").toArrow())
     order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
     index, value = rows["index"].to_pylist(), rows["value"].to_pylist()
     return fit([(np.frombuffer(index[i], np.int32), np.frombuffer(value[i], np.float32)) for i in order],

@@ -49,8 +49,10 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     found = personal_data.find_personal_data(_table(spark, source_dir, "documents"))
     count = lambda kind: F.size(personal_data.of_kind(F.col("spans"), kind)).cast("long").alias(f"n_{kind}")
     base = personal_data.listed(personal_data.of_kind(F.col("spans"), *personal_data.BASE_KINDS))
+    others = [kind for kind in personal_data.KINDS if kind not in personal_data.BASE_KINDS]
     return found.select("doc_id", *map(count, personal_data.BASE_KINDS), F.sha2(base, 256).alias("base_sha256"),
-                        personal_data.listed(F.col("spans")).alias("spans"))
+                        personal_data.listed(F.col("spans")).alias("spans"), *map(count, others),
+                        F.size("spans").cast("long").alias("n_found"))
 
 
 def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwell.llm.joins import short_list
+from orderwell.llm.joins import MAX_SENT, short_list
 
 WORD_BUCKETS = 1 << 15
 # Labelled texts of a language from which its word shares are counted, about.
@@ -31,11 +31,39 @@ EFFECTIVE_WORDS = 50
 # Pages of the level above that a host, suffix or declaration starts with.
 PRIOR_PAGES = 4.0
 
-MARKUP = re.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;")
-DECLARED = r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})"
+# What a tag may begin with, and what then ends it together with its content.
+ENDED_BY = ((re.compile(r"(?i)<script\b"), re.compile(r"(?i)</script\s*>")), (re.compile(r"(?i)<style\b"), re.compile(r"(?i)</style\s*>")),
+            (re.compile("<!--"), re.compile("-->")), (re.compile("<"), re.compile(">")))
+ENTITY = re.compile(r"&#?\w+;")
+ROOT, DECLARED = re.compile(r"(?i)<html\b[^>]*"), re.compile(r"(?i)\blang\s*=\s*[\"']?([a-z]{2,3})")
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]+)"
 
 
+def visible_text(html: str) -> str:
+    """The page without tags, comments, scripts, styles and entities, in one pass.
+
+    An opening without its end is looked for once; the later ones can't have one either.
+    """
+    parts, at, endless = [], 0, set()
+    while (begin := html.find("<", at)) >= 0:
+        parts.append(html[at:begin])
+        at = begin + 1  # a lone bracket
+        for opening, ending in ENDED_BY:
+            if ending not in endless and opening.match(html, begin):
+                if end := ending.search(html, begin):
+                    at = end.end()
+                    break
+                endless.add(ending)
+    return ENTITY.sub(" ", " ".join([*parts, html[at:]]))
+
+
+def declared_language(html: str) -> str:
+    """The language that the page's root element names, or an empty text."""
+    root = ROOT.search(html)
+    found = DECLARED.search(root[0]) if root else None
+    return found[1].lower() if found else ""
+
+
 @dataclass
 class WordShares:
     languages: list[str]
@@ -78,20 +106,27 @@ def text_evidence(pages: DataFrame, shares: WordShares) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [model.value.likelihood(MARKUP.sub(" ", t.as_py() or "")).tolist() for t in batch.column(3)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(rows, pa.list_(pa.float64()))],
-                                             ["page_id", "declared", "host", "likelihood"])
+            pages = [html.as_py() or "" for html in batch.column(2)]
+            rows = [model.value.likelihood(visible_text(html)).tolist() for html in pages]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(map(declared_language, pages), pa.string()), batch.column(1),
+                 pa.array(rows, pa.list_(pa.float64()))], ["page_id", "declared", "host", "likelihood"])
 
     known = pages.select(F.col("page_id").cast("long"),
-                         F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), DECLARED, 1)).alias("declared"),
-                         F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), HOST, 1)).alias("host"), "html")
+                         F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), HOST, 1)).alias("host"),
+                         F.col("html").cast("string"))
     read = known.mapInArrow(run, "page_id long, declared string, host string, likelihood array<double>")
     return read.withColumns({"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)})
 
 
+def _speaks() -> Column:
+    """Whether a page has words: without any, all languages are equally likely."""
+    return F.array_max("likelihood") > F.array_min("likelihood")
+
+
 def _votes(languages: list[str]) -> list[Column]:
     """Per language the number of pages whose text is most likely in it."""
-    best = F.array_position("likelihood", F.array_max("likelihood")) - 1
+    best = F.when(_speaks(), F.array_position("likelihood", F.array_max("likelihood")) - 1)
     return [F.count(F.when(best == k, 1)).cast("double").alias(f"n{k}") for k in range(len(languages))]
 
 
@@ -99,8 +134,8 @@ def identify(pages: DataFrame, shares: WordShares) -> DataFrame:
     """The most likely language of every page.
 
     Returns page_id, lang, probability, text_lang, declared and host. Pages
-    without text are judged by their markup and address, and those without any
-    evidence get the most common language. Null columns count as empty. Repeated
+    without text have no text_lang, count for no host, and are judged by their markup
+    and address; those without any evidence get the most common language. Null columns count as empty. Repeated
     rows give repeated results. Without languages to choose from lang is null.
     """
     names = F.array(*map(F.lit, shares.languages)) if shares.languages else F.array(F.lit(None).cast("string"))
@@ -111,7 +146,7 @@ def identify(pages: DataFrame, shares: WordShares) -> DataFrame:
     base = F.array(*[F.lit((n + 1) / size) for n in total]) if total else F.array(F.lit(1.0))
 
     def votes(*keys: str) -> DataFrame:
-        return read.groupBy(*keys).agg(*_votes(shares.languages), F.count("*").alias("n"))
+        return read.groupBy(*keys).agg(*_votes(shares.languages), F.count_if(_speaks()).alias("n"))
 
     def share(k: int, above: Column) -> Column:
         return (F.col(f"n{k}") + PRIOR_PAGES * above[k]) / (F.col("n") + PRIOR_PAGES)
@@ -122,7 +157,8 @@ def identify(pages: DataFrame, shares: WordShares) -> DataFrame:
         F.col("host").alias("host_key"), F.array(*[share(k, F.col("parent_share")) for k in span]).alias("prior"))
     ratio = lambda key: votes(key).select(F.col(key).alias(f"{key}_key"), F.array(
         *[F.log(share(k, base) / base[k]) for k in span]).alias(f"{key}_ratio"))
-    joined = read.join(short_list(hosts), F.col("host") == F.col("host_key"))
+    most = 8 * MAX_SENT // (8 + len(shares.languages))  # each row holds a number per language
+    joined = read.join(short_list(hosts, most), F.col("host") == F.col("host_key"))
     joined = reduce(lambda df, key: df.join(short_list(ratio(key)), F.col(key) == F.col(f"{key}_key")), ("declared", "suffix"), joined)
     logs = F.array(*[F.col("likelihood")[k] + F.log(F.col("prior")[k]) + F.col("declared_ratio")[k]
                      + F.col("suffix_ratio")[k] for k in span])
@@ -130,4 +166,4 @@ def identify(pages: DataFrame, shares: WordShares) -> DataFrame:
     weights = F.aggregate("logs", F.lit(0.0), lambda acc, v: acc + F.exp(v - F.array_max("logs")))
     return joined.withColumn("logs", logs).select(
         "page_id", best(F.col("logs")).alias("lang"), (1 / weights).alias("probability"),
-        best(F.col("likelihood")).alias("text_lang"), "declared", "host")
+        F.when(_speaks(), best(F.col("likelihood"))).alias("text_lang"), "declared", "host")

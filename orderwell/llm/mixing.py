@@ -5,9 +5,9 @@ Every document gets an exponential key divided by its quality weight
 a weighted sample of it. A source whose target is larger than itself is taken in
 complete epochs first; the rest of its target is a prefix of the key order.
 
-The prefix sums never sort a whole source. Keys fall into slices of equal
-probability, slice totals locate the slice where the budget ends, and only the
-documents of that slice are put in order. The outcome per source is one cut in
+The prefix sums never sort a whole source. The key order is cut into narrow slices,
+slice totals locate the slice where the budget ends, and only the documents of that
+slice are put in order. The outcome per source is one cut in
 the key order, so the decision on a document needs its own row and that cut.
 """
 
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from orderwell.llm.joins import short_list
 from orderwell.llm.text import symbol_count, whole, word_count
 
-# Slices of the key order per source. One slice is sorted by one task.
+# Slices per unit of the key. Weights are at most 1, so that no slice is expected to hold more
+# than one document in SLICES of its source. One slice is sorted by one task.
 SLICES = 4096
 MAX_EPOCHS = 3
 
@@ -41,7 +42,7 @@ def measure(docs: DataFrame, seed: int = 17) -> DataFrame:
     keyed = docs.select(
         F.struct(*docs.columns).alias("doc"), F.col("source"), word_count(F.col("text")).alias("size"),
         exponential_key(seed, quality_weight(F.col("text")), F.col("doc_id"), F.col("text")).alias("key"))
-    return keyed.withColumn("slice", F.floor((1 - F.exp(-F.col("key"))) * (SLICES - 1)).cast("int"))
+    return keyed.withColumn("slice", F.floor(F.col("key") * SLICES).cast("int"))
 
 
 def cyclic_weights(sources: DataFrame, cycle: tuple[float, ...] = (5.0, 2.0, 1.0)) -> DataFrame:

@@ -2,7 +2,7 @@
 
 One Aho-Corasick automaton runs over a text and stops at anchors only: at-signs,
 plus signs, digits, dots before digits, address schemes and words that announce
-an identifier. At each anchor a small parser finds where the value begins and
+an identifier or a secret. At each anchor a small parser finds where the value begins and
 ends and checks it. All offsets count code points; ends are exclusive.
 """
 
@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 # Kinds in the order in which spans that start together are listed. The first
 # four are found by their form alone.
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "login", "account")
+KINDS = (*BASE_KINDS, "login", "account", "secret")
 # Words that announce the number of an account or a person.
 CUES = ("account", "acct", "iban", "passport", "ssn", "tax id", "customer id", "user id", "member id")
 
+# Names to which secrets are assigned.
+SECRET_CUES = ("token", "secret", "password", "passwd", "api key", "api_key", "api-key", "apikey", "access key", "access_key")
+
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DIGITS = frozenset("0123456789")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -37,6 +40,9 @@ ANNOUNCED = re.compile(r"(?:\s?(?!no[0-9]{2}(?: ?[0-9]){11}(?![0-9]))(?:number|n
                        re.IGNORECASE)
 # A space or hyphen continues a number only before a group that holds digits.
 ACCOUNT = re.compile(r"[A-Za-z]{0,4}[0-9](?:(?:[ -](?=[A-Za-z]*[0-9]))?[A-Za-z0-9]){5,33}(?![A-Za-z0-9])")
+# A secret is assigned to its name, and long enough for letters and digits mixed at random.
+ASSIGNED = re.compile(r"""["']?\s{0,3}[:=]\s{0,3}["']?(?=[A-Za-z_./+-]*[0-9])(?=[0-9_./+-]*[A-Za-z])([A-Za-z0-9_./+-]{16,}={0,2})""")
+KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]{0,16384}-----END [A-Z ]{0,30}PRIVATE KEY-----)?")
 SSN = re.compile(r"(?!000|666|9)[0-9]{3}([ -]?)(?!00)[0-9]{2}\1(?!0000)[0-9]{4}(?![A-Za-z0-9])")
 IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}(?: ?[A-Za-z0-9]){11,30}")
 # Characters of an IBAN by country.
@@ -85,6 +91,8 @@ def anchors() -> ahocorasick.Automaton:
         found.add_word(word, (kind, len(word)))
     for cue in CUES:
         found.add_word(cue, ("account", len(cue)))
+    for cue in ("-----begin ", *SECRET_CUES):
+        found.add_word(cue, ("secret", len(cue)))
     found.make_automaton()
     return found
 
@@ -133,6 +141,11 @@ def spans(text: str | None) -> list[tuple[int, str, int]]:
         elif kind == "login":
             if m := LOGIN.match(text, at):
                 take(kind, at + 3, m.end())
+        elif kind == "secret":
+            if m := KEY_BLOCK.match(text, at):
+                take(kind, at, m.end())
+            elif m := ASSIGNED.match(text, last + 1):
+                take(kind, m.start(1), m.end(1))
         elif (at == 0 or not text[at - 1].isalnum()) and (m := ANNOUNCED.match(text, last + 1)):
             if end := account_end(text, m.end(), lower[at:last + 1]):
                 take(kind, m.end(), end)

@@ -155,6 +155,14 @@ def test_identifiers_end_where_their_form_does():
         assert [text[a:b] for a, k, b in personal_data.spans(text) if k == "account"] == values
 
 
+def test_secrets():
+    # made-up keys
+    key = "-----BEGIN RSA PRIVATE KEY-----\nMIIabc+/12==\n-----END RSA PRIVATE KEY-----"
+    text = f'api_token = "0a1b2c3d4e5f6071", password: Tr0ub4dor-and-33-x, token of love, token = aaaaaaaaaaaaaaaaaaaa {key} SECRET=short1'
+    assert [text[a:b] for a, k, b in personal_data.spans(text) if k == "secret"] == ["0a1b2c3d4e5f6071", "Tr0ub4dor-and-33-x", key]
+    assert personal_data.spans("token=" * 200_000) == []
+
+
 luhn_check = personal_data.luhn
 
 
@@ -176,3 +184,17 @@ def test_held_out_accuracy(spark, data_dir):
     rows = scored.where(classifier.fold(F.col("doc_id")) == 0).collect()
     assert sum((r.score >= 0.3) == (r.quality == 1) for r in rows) >= 0.9 * len(rows)
     assert all(0 <= r.score <= 1 for r in classifier.score(table(spark), classifier.fit_on(docs, labels.limit(0))).collect())
+
+
+def test_slices_stay_narrow_for_light_texts(spark):
+    docs = spark.range(200_000).select(F.col("id").alias("doc_id"), F.lit("# # word").alias("text"), F.lit("code").alias("source"))
+    largest = mixing.measure(docs).groupBy("slice").count().agg(F.max("count")).first()[0]
+    assert largest < 200
+
+
+def test_scores_with_clashing_columns(spark):
+    docs = spark.createDataFrame([(i, "good house " * 9 if i % 2 else "### xq zz " * 9, 7, 1) for i in range(60)] + [(None, None, 7, 1)],
+                                 "doc_id long, text string, quality int, fit_id int")
+    labels = docs.where("doc_id is not null").select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    scored = {r.doc_id: r.score for r in classifier.score(docs, classifier.fit_on(docs, labels)).collect()}
+    assert len(scored) == 61 and scored[1] > scored[2]
