@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderwell.functions.money import clean_double
 from orderwell.operators.analytics import plane_fit
 from orderwell.operators.joins import dimension_join
 
@@ -20,7 +21,7 @@ def _measured(trips: DataFrame) -> DataFrame:
     miles = F.col("trip_distance")
     minutes = F.timestamp_diff("SECOND", "tpep_pickup_datetime", "tpep_dropoff_datetime") / 60
     plausible = (miles > 0) & (miles <= MAX_MILES) & (minutes > 0) & (minutes <= MAX_MINUTES)
-    return trips.withColumns({"rate": F.coalesce(F.col("RatecodeID").cast("bigint"), F.lit(-1).cast("bigint")),
+    return trips.withColumns({"rate": F.coalesce(clean_double("RatecodeID").cast("bigint"), F.lit(-1).cast("bigint")),
                               "miles": F.when(plausible, miles), "minutes": F.when(plausible, minutes)})
 
 

@@ -6,11 +6,12 @@ sampling, dense surrogate keys and planted defects.
 
 How it stays parallel and skew-proof:
 
-1. Identical rows are collapsed with a grouped count, combined map-side, and
-   expanded again with copy numbers 1..m. The copies of a row therefore have
-   hashes of their own and are drawn one by one, not all or none. Large groups
-   of copies are expanded in chunks by many tasks, which does not change any
-   hash or rank.
+1. The copies of a row are numbered 1..m, so that they have hashes of their own
+   and are drawn one by one, not all or none. Only 64-bit hashes are shuffled to
+   find out which rows repeat; all others are copy 1 and stay where they are.
+   Repeated rows are collapsed with a grouped count, combined map-side, and
+   expanded again. Large groups of copies are expanded in chunks by many tasks,
+   which does not change any hash or rank.
 2. Rows are split into hash-range buckets (the top bits of the hash) of similar
    size, and numbered within their bucket.
 3. Bucket offsets come from a table of bucket totals whose size is bounded by
@@ -36,7 +37,10 @@ MAX_BUCKET_BITS = 20
 # Copies expanded by one task before a copy group is split across tasks.
 EXPAND_CHUNK = 1 << 20
 
-_K, _B, _M, _COPY, _C = "_hr_key", "_hr_bucket", "_hr_mult", "_hr_copy", "_hr_chunk"
+# Hashes of repeated rows that are sent to every task at most (16 MB).
+MAX_SENT_HASHES = 2_000_000
+
+_K, _B, _M, _COPY, _C, _H = "_hr_key", "_hr_bucket", "_hr_mult", "_hr_copy", "_hr_chunk", "_hr_hash"
 
 
 def bucket_bits(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
@@ -47,7 +51,23 @@ def bucket_bits(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
 
 
 def numbered_copies(df: DataFrame, expand_chunk: int = EXPAND_CHUNK) -> DataFrame:
-    """Every row of ``df`` with its number, from 1, among the rows equal to it."""
+    """Every row of ``df`` with its number, from 1, among the rows equal to it.
+
+    ``df`` is read three times: for the hashes, for single rows and for those whose
+    hash repeats. The latter are grouped by all columns, which tells apart the rare
+    rows that only share a hash.
+    """
+    # With a part that is not deterministic the optimizer leaves the hash as it is. It would
+    # otherwise derive conditions from it for every subset of renamed or cast columns.
+    hashed = df.withColumn(_H, F.xxhash64(*df.columns) + 0 * F.spark_partition_id())
+    repeated = hashed.groupBy(_H).agg(F.count(F.lit(1)).alias(_M)).where(F.col(_M) > 1).select(_H).checkpoint(eager=True)
+    if repeated.count() <= MAX_SENT_HASHES:
+        repeated = F.broadcast(repeated)
+    single = hashed.join(repeated, _H, "left_anti").select(*df.columns, F.lit(1).cast("bigint").alias(_COPY))
+    return single.unionByName(_expanded_copies(hashed.join(repeated, _H, "left_semi").select(*df.columns), expand_chunk))
+
+
+def _expanded_copies(df: DataFrame, expand_chunk: int) -> DataFrame:
     cols = df.columns
     grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_M))
     few = (grouped.where(F.col(_M) <= expand_chunk)

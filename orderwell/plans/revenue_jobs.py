@@ -102,5 +102,5 @@ def estimate_trip_fares(spark: SparkSession, source_dir: str) -> DataFrame:
     """What every February trip should have cost by January's prices, beside its fare."""
     january, february = (inputs.trips(spark, source_dir, tables=(t,)) for t in ("trips_2023_01", "trips_2023_02"))
     return fares.estimate_fares(february, january).select(
-        "tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance", F.col("RatecodeID").cast("bigint").alias("RatecodeID"),
+        "tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance", clean_double("RatecodeID").cast("bigint").alias("RatecodeID"),
         "PULocationID", "DOLocationID", "fare_amount", "estimated_fare")

@@ -6,7 +6,7 @@ Scanning zips the lists into one row per document and day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderwell.schemas import WEATHER_DOCUMENT_SCHEMA, WEATHER_MEASURES
@@ -18,14 +18,18 @@ def read_weather_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_weather_json(spark: SparkSession, path: str) -> DataFrame:
-    """Weather documents landed as JSON files, one document per file.
+    """Weather documents landed as JSON files at any depth below ``path``, one document per file.
 
     Responses as served do not say when they were fetched; they take the time
-    their file was written.
+    their file was written. Files written at the same moment, as storage with coarse
+    times shows them, follow each other by a microsecond in the order of their paths.
     """
-    docs = spark.read.schema(WEATHER_DOCUMENT_SCHEMA).option("multiLine", True).json(path)
-    written = F.col("_metadata.file_modification_time").cast(docs.schema["fetched_at"].dataType)
-    return docs.select(*[F.coalesce(c, written).alias(c) if c == "fetched_at" else c for c in docs.columns])
+    docs = spark.read.schema(WEATHER_DOCUMENT_SCHEMA).option("multiLine", True).option("recursiveFileLookup", True).json(path)
+    files = docs.select("*", F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("_written"),
+                        F.col("_metadata.file_path").alias("_path"))
+    place = F.row_number().over(Window.partitionBy("_written").orderBy("_path"))
+    seen = F.col("_written") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (place / 1_000_000).cast("decimal(18,6)"))
+    return files.withColumn("fetched_at", F.coalesce("fetched_at", seen)).select(*docs.columns)
 
 
 def scan_weather_documents(docs: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ def test_prices_per_rate_code_and_odd_trips(spark):
     known = [(m, float(d), 1.0, 3 + 2 * d + 0.5 * m) for m in range(1, 12) for d in range(1, 7)]
     known += [(m, float(d), 2.0, 70.0) for m in range(20, 31) for d in range(10, 16)]
     asked = _trips(spark, [(10, 4.0, 1.0, None), (25, 12.0, 2.0, 1.0), (None, 4.0, 2.0, None), (-5, 1e6, 2.0, None),
-                           (10, None, None, None), (10, float("nan"), 1.0, None)])
+                           (10, None, None, None), (10, float("nan"), 1.0, None),
+                           (10, 4.0, float("nan"), None)])
     got = [r["estimated_fare"] for r in estimate_fares(asked, _trips(spark, known)).collect()]
     assert got[:4] == pytest.approx([16.0, 70.0, 70.0, 70.0])
     assert all(map(math.isfinite, got))

@@ -99,3 +99,17 @@ def test_report_with_repeated_order_id(spark):
     stg = spark.createDataFrame([(1.0, 1.0, None)], "net_revenue double, trip_distance double, order_date date")
     found = {r.test: r.value for r in quality_report(raw, stg).collect()}
     assert found["raw_order_duplicates"] == 1 and found["null_order_date_after_cleaning"] == 1
+
+
+def test_responses_written_at_the_same_moment(spark, tmp_path):
+    import os
+    from orderwell.operators.dimensions import dim_weather_daily
+    for k, temperature in enumerate([1.5, 9.0, 4.0]):
+        folder = tmp_path / "served" / f"{k}"
+        folder.mkdir(parents=True)
+        # a made-up response without a fetch time
+        (folder / "a.json").write_text(json.dumps({"daily": {"time": ["2023-01-01"], "temperature_2m_mean": [temperature],
+                                                             "precipitation_sum": [0.0], "snowfall_sum": [0.0]}}))
+        os.utime(folder / "a.json", (1_700_000_000, 1_700_000_000))
+    days = dim_weather_daily(scan_weather_documents(read_weather_json(spark, str(tmp_path / "served")))).collect()
+    assert [d.temp_c_mean for d in days] == [4.0]
