@@ -75,8 +75,8 @@ def statistics(docs: DataFrame) -> DataFrame:
     """Counted statistics of each document beside its ``tokens``.
 
     Adds n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words to doc_id
-    and ``text_key``, a hash of the text. Windows are compared by 64-bit hashes
-    within their document. Texts without a repeated window, the usual case, need
+    and ``text_key``, a hash of the text. Windows are brought together by hashes
+    within their document and then compared by their words. Texts without a repeated window, the usual case, need
     no sorting.
     """
     text = whole(F.col("text"))
@@ -96,7 +96,16 @@ def statistics(docs: DataFrame) -> DataFrame:
     placed = F.transform("windows", lambda h, i: h.bitwiseAND(F.bitwise_not("mask")).bitwiseOR(i.cast("long")))
     ordered = (counted.withColumn("mask", F.when(repeats, place_bits))
                       .withColumn("ordered", F.when(F.col("mask").isNotNull(), F.sort_array(placed))))
-    near = lambda w, i: F.coalesce(w.bitwiseXOR(F.get("ordered", i)).between(0, F.col("mask")), F.lit(False))
+    word = lambda w, k: F.get("tokens", w.bitwiseAND(F.col("mask")).cast("int") + k)
+
+    def near(w: Column, i: Column) -> Column:
+        """Whether the window beside this one in hash order is the same; its words have the last say."""
+        other = F.get("ordered", i)
+        alike = w.bitwiseXOR(other).between(0, F.col("mask"))
+        for k in range(WINDOW):
+            alike = alike & (word(w, k) == word(other, k))
+        return F.coalesce(alike, F.lit(False))
+
     found = ordered.withColumn("found", F.sort_array(F.transform(
         F.filter("ordered", lambda w, i: near(w, i - 1) | near(w, i + 1)),
         lambda w: w.bitwiseAND(F.col("mask")).cast("int"))))

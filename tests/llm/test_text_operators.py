@@ -53,6 +53,14 @@ def test_statistics_match_brute_force(spark):
             len(repeated))
 
 
+def test_windows_of_equal_hash_are_told_apart(spark, monkeypatch):
+    # with a hash of one bit half of all windows look alike
+    hashed = quality_rules.F.xxhash64
+    monkeypatch.setattr(quality_rules.F, "xxhash64", lambda *c: F.shiftleft(hashed(*c).bitwiseAND(F.lit(1)), 40))
+    text = " ".join(f"w{i}" for i in range(300))
+    assert quality_rules.statistics(table(spark, [text])).first().n_repeat_words == 0
+
+
 def test_longer_ngrams_add_runs_of_words(spark):
     rows = table(spark, ["a b a b", "a", None]).select("doc_id", quality_rules.ngrams(words(F.col("text")), 3).alias("n"))
     found = {r.doc_id: r.n for r in rows.collect()}
