@@ -21,7 +21,7 @@ from orderwell.llm.text import symbol_count, whole, word_count
 
 # Slices per unit of the key. Weights are at most 1, so that no slice is expected to hold more
 # than one document in SLICES of its source. One slice is sorted by one task.
-SLICES = 4096
+SLICES = 512
 MAX_EPOCHS = 3
 
 
