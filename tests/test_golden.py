@@ -85,7 +85,7 @@ def test_marts(golden):
 def test_report_bundle_round_trip(golden, spark):
     plain, _ = golden
     from orderwell.sources.report import load_report
-    bundle = load_report(spark, f"{plain.tables['mart_kpis'].inputFiles()[0].rsplit('/', 3)[0]}/report")
+    bundle = load_report(spark, f"{plain.tables['mart_kpis'].inputFiles()[0].rsplit('/', 4)[0]}/report")
     assert bundle["dataset_key"].first().dataset_key == "key"
     assert bundle["monthly_kpis"].count() == 2 and bundle["tests"].count() == 4
 
