@@ -205,7 +205,12 @@ def mine(docs: DataFrame, top: int = TOP, least: int = LEAST_COUNT, longest: int
                     .groupBy(F.col("lang").alias("of"), F.col("phrase").alias("part")).agg(F.max("a").alias("covered")))
     free = (scored.join(longer, (F.col("lang") == F.col("of")) & (F.col("phrase") == F.col("part")), "left").drop("of", "part")
                   .where(F.coalesce(100 * F.col("covered") < COVERED_PERCENT * F.col("a"), F.lit(True))))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    return (free.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    best_first = F.desc("cut.score"), F.desc("a"), "phrase"
+    # first the best of each part of a language, so that one task never orders all its phrases
+    part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS))
+    finalists = free.withColumn("place", F.row_number().over(Window.partitionBy("lang", part).orderBy(*best_first))).where(
+        F.col("place") <= top)
+    order = Window.partitionBy("lang").orderBy(*best_first)
+    return (finalists.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
                 .join(F.broadcast(totals), F.col("lang") == F.col("of"))  # one row per language
                 .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))

@@ -18,6 +18,8 @@ from orderwell.llm.text import symbol_count, whole, words
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+# Up to so many windows, the bits of a hash that their places leave free tell them apart.
+SURE_PLACES = 1 << 16
 WINDOW = 3
 # Longest n-gram counted. Pairs tell recurring phrases made of ordinary words.
 ORDER = 2
@@ -76,7 +78,7 @@ def statistics(docs: DataFrame) -> DataFrame:
 
     Adds n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words to doc_id
     and ``text_key``, a hash of the text. Windows are brought together by hashes
-    within their document and then compared by their words. Texts without a repeated window, the usual case, need
+    within their document, and those of long texts are then compared by their words. Texts without a repeated window, the usual case, need
     no sorting.
     """
     text = whole(F.col("text"))
@@ -99,12 +101,13 @@ def statistics(docs: DataFrame) -> DataFrame:
     word = lambda w, k: F.get("tokens", w.bitwiseAND(F.col("mask")).cast("int") + k)
 
     def near(w: Column, i: Column) -> Column:
-        """Whether the window beside this one in hash order is the same; its words have the last say."""
+        """Whether the window beside this one in hash order is the same; in long texts its words have the last say."""
         other = F.get("ordered", i)
         alike = w.bitwiseXOR(other).between(0, F.col("mask"))
+        words_agree = F.lit(True)
         for k in range(WINDOW):
-            alike = alike & (word(w, k) == word(other, k))
-        return F.coalesce(alike, F.lit(False))
+            words_agree = words_agree & (word(w, k) == word(other, k))
+        return F.coalesce(alike & ((F.col("mask") < SURE_PLACES) | words_agree), F.lit(False))
 
     found = ordered.withColumn("found", F.sort_array(F.transform(
         F.filter("ordered", lambda w, i: near(w, i - 1) | near(w, i + 1)),

@@ -55,6 +55,7 @@ def test_statistics_match_brute_force(spark):
 
 def test_windows_of_equal_hash_are_told_apart(spark, monkeypatch):
     # with a hash of one bit half of all windows look alike
+    monkeypatch.setattr(quality_rules, "SURE_PLACES", 0)
     hashed = quality_rules.F.xxhash64
     monkeypatch.setattr(quality_rules.F, "xxhash64", lambda *c: F.shiftleft(hashed(*c).bitwiseAND(F.lit(1)), 40))
     text = " ".join(f"w{i}" for i in range(300))
