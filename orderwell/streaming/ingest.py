@@ -12,6 +12,8 @@ exactly once. Order ids run on from batch to batch.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,13 +75,14 @@ def numbered(rows: DataFrame, first: int, id_col: str) -> tuple[DataFrame, int]:
                 .withColumn(id_col, F.col("_first") + F.col("_place")).drop("_task", "_place", "_first"), total)
 
 
+def read_landed(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Landed trip files, one at least, as one table under the trip schema."""
+    return reduce(DataFrame.unionByName, [read_trip_file(spark, p, source_of(p)) for p in sorted(paths)])
+
+
 def conform_landed(spark: SparkSession, paths: list[str], first: int) -> tuple[DataFrame, int]:
     """Read landed trip files under the trip schema and map them to raw orders with ids from ``first`` on."""
-    frames = [read_trip_file(spark, p, source_of(p)) for p in sorted(paths)]
-    trips = frames[0]
-    for f in frames[1:]:
-        trips = trips.unionByName(f)
-    placed, rows = numbered(trips, first, "_batch_place")
+    placed, rows = numbered(read_landed(spark, paths), first, "_batch_place")
     return conform.trips_to_orders(placed, id_col="_batch_place").select(*RAW_ORDER_COLUMNS), rows
 
 

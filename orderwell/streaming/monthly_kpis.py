@@ -19,9 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from orderwell.functions.money import rounded_mean, rounded_units, to_units
 from orderwell.operators.conform import trips_to_orders
 from orderwell.operators.staging import stage_orders
-from orderwell.streaming.ingest import FILES_PER_BATCH, landed_files, source_of
+from orderwell.streaming.ingest import FILES_PER_BATCH, landed_files, read_landed
 from orderwell.streaming.merge import read_touched, replace_partitions
-from orderwell.sources.trips import read_trip_file
 
 PARTIALS = "partials"
 KPIS = "kpis"
@@ -65,11 +64,7 @@ def kpi_batch(spark: SparkSession, state_dir: str):
         paths = [r.path for r in batch.collect()]
         if not paths:
             return
-        trips = None
-        for p in sorted(paths):
-            f = read_trip_file(spark, p, source_of(p))
-            trips = f if trips is None else trips.unionByName(f)
-        staged = stage_orders(trips_to_orders(trips, id_col=None), rows_distinct=True)
+        staged = stage_orders(trips_to_orders(read_landed(spark, paths), id_col=None), rows_distinct=True)
         partial = partial_aggregates(staged, batch_id).checkpoint(eager=True)
         # Replace this batch's partials in the months it touches (idempotent on replay).
         (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

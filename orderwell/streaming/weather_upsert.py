@@ -55,13 +55,18 @@ def merge_batch(spark: SparkSession, table_dir: str):
     return handle
 
 
-def start_weather_upsert(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                         available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
-    """Start merging landed weather documents (Parquet files of the document schema)."""
-    docs = (spark.readStream.schema(WEATHER_DOCUMENT_SCHEMA)
+def landed_documents(spark: SparkSession, landing_dir: str, files_per_batch: int) -> DataFrame:
+    """Stream of newly landed weather documents (Parquet files of the document schema, at any depth)."""
+    return (spark.readStream.schema(WEATHER_DOCUMENT_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
             .option("recursiveFileLookup", "true")
             .parquet(landing_dir))
+
+
+def start_weather_upsert(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
+                         available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+    """Start merging landed weather documents (Parquet files of the document schema)."""
+    docs = landed_documents(spark, landing_dir, files_per_batch)
     writer = (newest_per_day(scan_weather_documents(docs)).writeStream
               .outputMode("update")
               .foreachBatch(merge_batch(spark, table_dir))
