@@ -78,8 +78,8 @@ def statistics(docs: DataFrame) -> DataFrame:
 
     Adds n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words to doc_id
     and ``text_key``, a hash of the text. Windows are brought together by hashes
-    within their document, and those of long texts are then compared by their words. Texts without a repeated window, the usual case, need
-    no sorting.
+    within their document, and those of long texts are then compared by their words.
+    Texts without a repeated window, the usual case, need no sorting.
     """
     text = whole(F.col("text"))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
