@@ -1,5 +1,5 @@
 
-from orderwell.operators.ranking import assign_surrogate_key, hash_rank, sample_cap
+from orderwell.operators.ranking import MAX_BUCKET_BITS, assign_surrogate_key, bucket_bits, hash_rank, sample_cap
 
 
 def _rows(spark, n=500, copies=40):
@@ -72,3 +72,8 @@ def test_order_does_not_depend_on_the_chunk_of_copies(spark):
     df = _rows(spark, n=100, copies=200)
     plain, chunked = hash_rank(df, 3, "r"), hash_rank(df, 3, "r", expand_chunk=7)
     assert plain.exceptAll(chunked).count() == 0 and chunked.count() == df.count()
+
+
+def test_a_million_rows_are_ranked_by_many_tasks():
+    assert 2 ** bucket_bits(1_000_000) >= 64
+    assert 2 ** bucket_bits(10 ** 12) == 2 ** MAX_BUCKET_BITS  # bucket totals stay small
