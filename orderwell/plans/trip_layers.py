@@ -75,25 +75,25 @@ def _conformed_stored(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def inject_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Conformed trip orders plus copies of min(300, N // 20) of them (seed 9)."""
-    return defects.inject_duplicates(_conformed_stored(spark, source_dir))
+    return defects.inject_duplicates(_conformed_stored(spark, source_dir), max_copies=1)
 
 
 def _with_copies_stored(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.for_mode(spark, TRIP_MODE)
-    return wh.replace(defects.inject_duplicates(_conformed_stored(spark, source_dir)), "defect_copies")
+    return wh.replace(defects.inject_duplicates(_conformed_stored(spark, source_dir), max_copies=1), "defect_copies")
 
 
 def inject_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
     """The copied orders with net revenue blanked on 120 rows (seed 11)."""
-    return defects.inject_nulls(_with_copies_stored(spark, source_dir))
+    return defects.inject_nulls(_with_copies_stored(spark, source_dir), max_copies=2)
 
 
 def inject_invalid(spark: SparkSession, source_dir: str) -> DataFrame:
     """The blanked orders with distance -1 on 80 independently chosen rows (seed 12)."""
     copies = _with_copies_stored(spark, source_dir)
     total = copies.count()
-    blanked = defects.inject_nulls(copies, total=total)
-    return defects.inject_invalid(blanked, total=total)
+    blanked = defects.inject_nulls(copies, total=total, max_copies=2)
+    return defects.inject_invalid(blanked, total=total, max_copies=2)
 
 
 def stage_trip_orders(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -36,3 +36,12 @@ def test_guard_and_invalid(spark):
     out = inject_invalid(inject_nulls(big))
     assert out.where("trip_distance = -1").count() == 80
     assert out.where("net_revenue IS NULL").count() == 120
+
+
+def test_known_number_of_copies_leaves_the_choice_as_it_is(spark):
+    once = _orders(spark, 3000)
+    copied = inject_duplicates(once, max_copies=1).checkpoint()
+    assert copied.exceptAll(inject_duplicates(once)).count() == 0 and copied.count() == 3150
+    fast = inject_invalid(inject_nulls(copied, max_copies=2), max_copies=2)
+    slow = inject_invalid(inject_nulls(copied))
+    assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0
