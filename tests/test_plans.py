@@ -6,7 +6,7 @@ import os
 import pytest
 
 from orderwell.operators import marts
-from orderwell.plans import diagnostics, inputs, retail_jobs, trip_layers
+from orderwell.plans import builds, diagnostics, inputs, retail_jobs, trip_layers
 
 
 def _plan(df) -> str:
@@ -53,3 +53,11 @@ def test_weather_join_is_calendar_sized(spark, folder):
     # the fact is aggregated per day before the weather join
     join_at = plan.find("BroadcastHashJoin")
     assert join_at >= 0 and "HashAggregate" in plan[join_at:]
+
+
+def test_trip_build_reads_only_what_an_order_is_made_of(spark, folder, monkeypatch):
+    built = {}
+    monkeypatch.setattr(builds, "build_warehouse", lambda _, orders, *rest, **options: built.update(orders=orders))
+    builds.trip_build(spark, folder)
+    plan = _plan(built["orders"])
+    assert "fare_amount" in plan and "tip_amount" not in plan

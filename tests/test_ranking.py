@@ -1,5 +1,5 @@
 
-from orderwell.operators.ranking import MAX_BUCKET_BITS, assign_surrogate_key, bucket_bits, hash_rank, sample_cap
+from orderwell.operators.ranking import MAX_BUCKET_BITS, assign_surrogate_key, bucket_bits, hash_rank, number_rows, sample_cap
 
 
 def _rows(spark, n=500, copies=40):
@@ -77,3 +77,14 @@ def test_order_does_not_depend_on_the_chunk_of_copies(spark):
 def test_a_million_rows_are_ranked_by_many_tasks():
     assert 2 ** bucket_bits(1_000_000) >= 64
     assert 2 ** bucket_bits(10 ** 12) == 2 ** MAX_BUCKET_BITS  # bucket totals stay small
+
+
+def test_rows_are_numbered_alike_whatever_the_partitioning(spark):
+    df = _rows(spark, copies=300)
+    value = lambda r: (r.order_id, r.a, r.b, None if r.c is None or r.c != r.c else r.c)
+    for size in (16, 1024):  # the copies crowd a bucket, or fit into it
+        one = number_rows(df, rows_per_bucket=size).collect()
+        other = number_rows(df.repartition(7, "b"), rows_per_bucket=size).collect()
+        assert sorted(r.order_id for r in one) == list(range(1, df.count() + 1))
+        assert sorted(map(value, one)) == sorted(map(value, other))
+        assert sum(r.b == "hot" for r in one) == 300

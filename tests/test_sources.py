@@ -113,3 +113,23 @@ def test_responses_written_at_the_same_moment(spark, tmp_path):
         os.utime(folder / "a.json", (1_700_000_000, 1_700_000_000))
     days = dim_weather_daily(scan_weather_documents(read_weather_json(spark, str(tmp_path / "served")))).collect()
     assert [d.temp_c_mean for d in days] == [4.0]
+
+
+def test_surplus_keys_are_counted_exactly(spark):
+    from orderwell.operators.quality import check_duplicate_keys
+
+    count = lambda keys: check_duplicate_keys(spark.createDataFrame([(k,) for k in keys], "order_id long")).first()["value"]
+    assert count([]) == 0
+    assert count([None, None]) == 2
+    assert count([0, 63, 64, -1, -64, -65, 2**63 - 1, -2**63]) == 0
+    assert count([5, 5, 69, None, -1, -1, -1]) == 4
+
+
+def test_preview_has_the_lowest_ids_and_rows_without_one(spark):
+    from orderwell.plans.builds import first_orders
+
+    orders = spark.createDataFrame([(None, 2), (7, 1), (3, 9), (3, 4), (8, 0), (None, 1)], "order_id long, quantity long")
+    rows = lambda n: [tuple(r) for r in first_orders(orders, n).collect()]
+    assert rows(1) == [(None, 1)]
+    assert rows(3) == [(None, 1), (None, 2), (3, 4)]
+    assert len(rows(20)) == 6
