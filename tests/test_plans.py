@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from orderwell.operators import marts
+from orderwell.operators import facts, marts
 from orderwell.plans import builds, diagnostics, inputs, retail_jobs, trip_layers
 
 
@@ -61,3 +61,10 @@ def test_trip_build_reads_only_what_an_order_is_made_of(spark, folder, monkeypat
     builds.trip_build(spark, folder)
     plan = _plan(built["orders"])
     assert "fare_amount" in plan and "tip_amount" not in plan
+
+
+def test_retail_build_joins_customers_once(spark, folder, monkeypatch):
+    joins, join = [], facts.dimension_join
+    monkeypatch.setattr(facts, "dimension_join", lambda *sides, **options: joins.append(1) or join(*sides, **options))
+    builds.retail_build(spark, folder)
+    assert len(joins) == 1
